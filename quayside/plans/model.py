@@ -309,3 +309,24 @@ def geolocation_outliers(spark: SparkSession, folder: str) -> DataFrame:
             "copies",
         )
     )
+
+
+def orders_by_month_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed orders written partitioned by purchase month ('unknown' without a time).
+
+    The table is replaced as a whole on every run; the result lists each
+    partition with its order count, read back from the written table.
+    """
+    from quayside.sinks import tables
+
+    db = work_database(spark, "orders_by_month")
+    table = f"{db}.orders_by_month"
+    month = F.coalesce(F.date_format("order_purchase_timestamp", "yyyy-MM"), F.lit("unknown"))
+    tables.replace_rows(
+        _model(spark, folder).orders.withColumn("purchase_month", month),
+        table,
+        partition_by=["purchase_month"],
+    )
+    return spark.table(f"`{db}`.`orders_by_month`").groupBy("purchase_month").agg(
+        F.count(F.lit(1)).alias("orders")
+    )

@@ -89,12 +89,15 @@ def refresh(
     table: str,
     mode: str = VERBATIM,
     append: bool = False,
+    before_write=None,
 ) -> LoadOutcome:
     """Fully refresh (or with ``append``, add to) ``table`` from the CSV at ``path``.
 
     Rows are counted and over-long records detected on the same pass that
     writes them; a dataset with any over-long record is rejected whole and the
     previous table is kept. Rerunning with the same files gives the same table.
+    ``before_write`` may transform the staged rows just before they are written
+    (an extension point for custom checks).
     """
     tables.restore_interrupted(spark, table)
     try:
@@ -104,6 +107,8 @@ def refresh(
     except Exception as e:
         return LoadOutcome(spec.table, "parse_error", 0, _first_line(e))
 
+    if before_write is not None:
+        staged = before_write(staged)
     long_count = F.count_if(F.col("__is_long"))
     data_cols = list(spec.columns)
     try:
@@ -170,3 +175,62 @@ def stage_dataset(
     if outcome.status != "ok":
         raise RuntimeError(f"{spec.table}: {outcome.status}: {outcome.error}")
     return spark.table(f"{database}.{spec.table}")
+
+
+def reconcile(name: str, expected: DataFrame, staged: DataFrame) -> DataFrame:
+    """Compare two tables as multisets of rows (NULL equal to NULL).
+
+    Both sides are folded to (row, count) before one full outer join on all
+    columns, so repeated rows cost one join row each.
+    """
+    cols = expected.columns
+    e = expected.groupBy(*cols).agg(F.count(F.lit(1)).alias("__e"))
+    s = staged.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("__s"))
+    cond = [e[c].eqNullSafe(s[c]) for c in cols]
+    j = e.join(s, cond, "full_outer")
+    ne, ns = F.coalesce(F.col("__e"), F.lit(0)), F.coalesce(F.col("__s"), F.lit(0))
+    return j.agg(
+        F.sum(ne).alias("source_rows"),
+        F.sum(ns).alias("staged_rows"),
+        F.sum(F.greatest(ne - ns, F.lit(0))).alias("missing_rows"),
+        F.sum(F.greatest(ns - ne, F.lit(0))).alias("extra_rows"),
+    ).select(
+        F.lit(name).alias("table_name"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+          for c in ("source_rows", "staged_rows", "missing_rows", "extra_rows")],
+    )
+
+
+def expected_staged(raw: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """What a staging load must hold for ``raw``: tokens as NULL, CR LF inside values as LF."""
+    return align_by_name(raw, list(spec.columns))
+
+
+def inferred_differences(spark: SparkSession, staged: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """Per column and verbatim value, the inferred-mode text where it differs.
+
+    Rendering is a function of the value and its column's type, so the
+    distinct values of each column (with their counts) are rendered once.
+    """
+    from quayside.operators.profile import render_as
+
+    types = inferred_type_map(staged, normalized=True)
+    parts = []
+    for c in spec.columns:
+        counts = staged.where(F.col(c).isNotNull()).groupBy(F.col(c).alias("verbatim_value")).agg(
+            F.count(F.lit(1)).alias("occurrences")
+        )
+        rendered = render_as(F.col("verbatim_value"), types[c])
+        parts.append(
+            counts.select(
+                F.lit(spec.table).alias("table_name"),
+                F.lit(c).alias("column_name"),
+                "verbatim_value",
+                rendered.alias("inferred_value"),
+                "occurrences",
+            ).where(~F.col("verbatim_value").eqNullSafe(F.col("inferred_value")))
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -86,15 +86,22 @@ def append_rows(df: DataFrame, table: str, columns=None) -> int:
     return int(metrics["rows"])
 
 
-def stage_side_table(df: DataFrame, table: str, extra=None, columns=None) -> tuple[str, dict]:
+def stage_side_table(
+    df: DataFrame, table: str, extra=None, columns=None, partition_by=()
+) -> tuple[str, dict]:
     """Write ``df`` to a new side table next to ``table``; returns its name and metrics."""
     db, name = split_name(table)
     side = f"{name}__load_{uuid.uuid4().hex[:12]}"
     side_full = f"{db}.{side}" if db else side
+
+    def write(d: DataFrame) -> None:
+        w = d.write.format("parquet")
+        if partition_by:
+            w = w.partitionBy(*partition_by)
+        w.saveAsTable(side_full)
+
     try:
-        metrics = write_observed(
-            df, lambda d: d.write.format("parquet").saveAsTable(side_full), extra, columns
-        )
+        metrics = write_observed(df, write, extra, columns)
     except Exception:
         df.sparkSession.sql(f"DROP TABLE IF EXISTS {quote(side_full)}")
         raise
@@ -127,11 +134,11 @@ def discard(spark: SparkSession, side: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {quote(side)}")
 
 
-def replace_rows(df: DataFrame, table: str) -> int:
+def replace_rows(df: DataFrame, table: str, partition_by=()) -> int:
     """Replace a table's rows all or nothing; returns rows written.
 
     Readers see either the old table or the complete new one, never a part.
     """
-    side, metrics = stage_side_table(df, table)
+    side, metrics = stage_side_table(df, table, partition_by=partition_by)
     publish(df.sparkSession, side, table)
     return int(metrics["rows"])
