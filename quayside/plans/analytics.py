@@ -499,3 +499,44 @@ def daily_orders_running_total(spark: SparkSession, folder: str) -> DataFrame:
 def reviews_normalized(spark: SparkSession, folder: str) -> DataFrame:
     """The reviews dataset with missing-value tokens as NULL; rows and order kept."""
     return normalize_nulls(Model(spark, folder).raw("raw_order_reviews"))
+
+
+def delivery_region_clusters(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
+    """Zip-prefix centroids grouped into k delivery regions by k-means on lat and lng.
+
+    The points are one per canonical zip prefix, at most 100,000 of them, so
+    the per-round centers are tiny; the points themselves stay distributed.
+    """
+    from quayside.operators.kmeans import kmeans
+
+    pts = Model(spark, folder).centroids.where(F.col("lat").isNotNull() & F.col("lng").isNotNull())
+    assigned, centers = kmeans(pts.select("zip5", "lat", "lng"), "zip5", "lat", "lng", k)
+    if not centers:
+        return spark.createDataFrame([], "zip5 string, cluster int, center_lat double, center_lng double")
+    lat_of = F.element_at(F.array(*[F.lit(c[0]) for c in centers]), F.col("cluster") + 1)
+    lng_of = F.element_at(F.array(*[F.lit(c[1]) for c in centers]), F.col("cluster") + 1)
+    return assigned.select(
+        "zip5", "cluster", lat_of.alias("center_lat"), lng_of.alias("center_lng")
+    )
+
+
+def low_score_review_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Train a low-score flagger on review text and score the held-out reviews.
+
+    Held-out rows are those whose review_id starts with 0-3; the model is
+    trained on the rest and saved under the shared folder.
+    """
+    from quayside.operators import classifier
+    from quayside.session import work_folder
+
+    r = _reviews(Model(spark, folder)).where(F.col("review_comment_message").isNotNull())
+    r = r.withColumn("score", score_value(F.col("review_score"))).where(F.col("score").isNotNull())
+    rows = r.select(
+        "review_id",
+        "order_id",
+        classifier.review_text().alias("text"),
+        (F.col("score") <= 2).cast("double").alias("label"),
+        F.coalesce(F.col("review_id").rlike("^[0-3]"), F.lit(False)).alias("held_out"),
+    )
+    model = classifier.train(rows.where(~F.col("held_out")), work_folder(spark, "review_model"))
+    return classifier.score(model, rows.where("held_out"), ["review_id", "order_id"])
