@@ -221,14 +221,26 @@ def bound_records(landing: DataFrame, checks: DataFrame) -> DataFrame:
 def load_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed file as its own manifest entry: status and rows loaded.
 
-    Files that pass are loaded into one table per target, partitioned by
-    file_id; dynamic partition overwrite makes each file refresh only its own
-    partition. The report is written as a table too.
+    Records of passing files are written once into ``landed_records``,
+    partitioned by (target_table, file_id); dynamic partition overwrite makes
+    each file refresh only its own partition, and a failed file writes nothing.
+    The report is written as a table too.
     """
     landing = read_landing(spark, folder)
-    checks = file_checks(landing)
+    checks = file_checks(landing).checkpoint()
     db = work_database(spark, "landing_load")
-    _write_file_partitions(spark, bound_records(landing, checks), db)
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        (
+            bound_records(landing, checks)
+            .write.mode("overwrite")
+            .partitionBy("target_table", "file_id")
+            .format("parquet")
+            .saveAsTable(f"`{db}`.`landed_records`")
+        )
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     report = checks.select(
         "file_id", "target_table", "status",
         F.when(F.col("status") == "ok", F.col("records")).otherwise(F.lit(0)).cast("bigint").alias(
@@ -239,29 +251,6 @@ def load_report(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(f"`{db}`.`load_report`")
 
 
-def _columns_of(values_df: DataFrame, table: str) -> DataFrame:
-    spec = SPECS_BY_TABLE[table]
-    return values_df.where(F.col("target_table") == table).select(
-        *[F.col("values")[c].alias(c) for c in spec.columns], "file_id", "record_no"
-    )
-
-
-def _write_file_partitions(spark: SparkSession, values_df: DataFrame, db: str) -> None:
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        for table in SPECS_BY_TABLE:
-            (
-                _columns_of(values_df, table)
-                .write.mode("overwrite")
-                .partitionBy("file_id")
-                .format("parquet")
-                .saveAsTable(f"`{db}`.`{table}`")
-            )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
 def landing_batch_load(spark: SparkSession, landing: DataFrame, db: str) -> DataFrame:
     """Append every accepted, first-delivered file of ``landing`` to its staging table.
 
@@ -271,8 +260,9 @@ def landing_batch_load(spark: SparkSession, landing: DataFrame, db: str) -> Data
     checks = file_checks(landing).join(first_deliveries(landing), "file_id")
     take = checks.withColumn(
         "status", F.when(~F.col("first_delivery"), F.lit("skipped")).otherwise(F.col("status"))
-    )
-    values = bound_records(landing, take)
+    ).checkpoint()
+    # Parsed once, then fanned out to the nine staging tables.
+    values = bound_records(landing, take).checkpoint()
     for table in SPECS_BY_TABLE:
         spec = SPECS_BY_TABLE[table]
         full = f"{db}.{table}"

@@ -11,6 +11,7 @@ Statuses: ``ok``, ``missing_source``, ``parse_error``, ``schema_mismatch`` and
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -141,6 +142,7 @@ def load_manifest(
     database: str,
     mode: str = VERBATIM,
     report_table: str | None = None,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Refresh every (spec, path) entry in order into ``database``; return the report.
 
@@ -148,13 +150,17 @@ def load_manifest(
     The report (table_name, status, rows_loaded, error) is also written as a
     table when ``report_table`` is given.
     """
-    outcomes = []
-    for spec, path in entries:
+    def run(entry):
+        spec, path = entry
         try:
-            outcome = refresh(spark, spec, path, f"{database}.{spec.table}", mode)
+            return refresh(spark, spec, path, f"{database}.{spec.table}", mode)
         except Exception as e:
-            outcome = LoadOutcome(spec.table, "write_error", 0, _first_line(e))
-        outcomes.append(outcome)
+            return LoadOutcome(spec.table, "write_error", 0, _first_line(e))
+
+    # Entries are independent, so their jobs run side by side; the report keeps
+    # manifest order.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(entries)))) as pool:
+        outcomes = list(pool.map(run, entries))
     report = spark.createDataFrame([o.as_row() for o in outcomes], REPORT_SCHEMA)
     if report_table:
         tables.replace_rows(report, f"{database}.{report_table}")
