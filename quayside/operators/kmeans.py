@@ -13,19 +13,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def nearest(x: Column, y: Column, centers: list[tuple[float, float]]) -> Column:
-    """Index of the center with the smallest squared distance; ties to the lower index."""
-    best_d = None
-    best_i = None
-    for i, (cx, cy) in enumerate(centers):
-        d = F.pow(x - F.lit(cx), 2) + F.pow(y - F.lit(cy), 2)
-        if best_d is None:
-            best_d, best_i = d, F.lit(i)
-        else:
-            closer = d < best_d
-            best_i = F.when(closer, F.lit(i)).otherwise(best_i)
-            best_d = F.when(closer, d).otherwise(best_d)
-    return best_i
+def assign(df: DataFrame, centers: list[tuple[float, float]], out: str) -> DataFrame:
+    """Add ``out``: index of the center with the smallest squared distance, ties to the lower.
+
+    Distances are projected as columns first, so the expression grows linearly
+    with the number of centers.
+    """
+    dists = [
+        (F.pow(F.col("x") - F.lit(cx), 2) + F.pow(F.col("y") - F.lit(cy), 2)).alias(f"__d{i}")
+        for i, (cx, cy) in enumerate(centers)
+    ]
+    with_d = df.select("*", *dists)
+    names = [f"__d{i}" for i in range(len(centers))]
+    smallest = F.least(*[F.col(n) for n in names]) if len(names) > 1 else F.col(names[0])
+    pick = F.when(F.col(names[0]) == smallest, F.lit(0))
+    for i, n in enumerate(names[1:], start=1):
+        pick = pick.when(F.col(n) == smallest, F.lit(i))
+    return with_d.withColumn(out, pick).drop(*names)
 
 
 def kmeans(points: DataFrame, key: str, x: str, y: str, k: int, max_rounds: int = 100):
@@ -40,19 +44,31 @@ def kmeans(points: DataFrame, key: str, x: str, y: str, k: int, max_rounds: int
     centers = [(float(r["x"]), float(r["y"])) for r in seeds]
     if not centers:
         return pts.withColumn("cluster", F.lit(None).cast("int")), []
-    assigned = nearest(F.col("x"), F.col("y"), centers)
+    previous = None
     for _ in range(max_rounds):
-        means = (
-            pts.withColumn("cluster", assigned)
-            .groupBy("cluster")
-            .agg(F.avg("x").alias("mx"), F.avg("y").alias("my"))
-            .collect()
+        current = assign(pts, centers, "cluster")
+        if previous is not None:
+            current = assign(current, previous, "before")
+        # One global aggregation per round: per-cluster sums and counts, plus how
+        # many points changed cluster since the previous centers.
+        aggs = []
+        for i in range(len(centers)):
+            hit = F.col("cluster") == F.lit(i)
+            aggs += [
+                F.count_if(hit).alias(f"n{i}"),
+                F.sum(F.when(hit, F.col("x"))).alias(f"sx{i}"),
+                F.sum(F.when(hit, F.col("y"))).alias(f"sy{i}"),
+            ]
+        changed = (
+            F.count_if(F.col("cluster") != F.col("before")) if previous is not None else F.lit(-1)
         )
-        moved = {r["cluster"]: (r["mx"], r["my"]) for r in means}
-        new_centers = [moved.get(i, c) for i, c in enumerate(centers)]
-        new_assigned = nearest(F.col("x"), F.col("y"), new_centers)
-        changed = pts.where(assigned != new_assigned).limit(1).count()
-        centers, assigned = new_centers, new_assigned
-        if changed == 0:
+        row = current.agg(*aggs, changed.alias("changed")).first()
+        if row["changed"] == 0:
             break
-    return pts.withColumn("cluster", assigned.cast("int")), centers
+        previous = centers
+        centers = [
+            (row[f"sx{i}"] / row[f"n{i}"], row[f"sy{i}"] / row[f"n{i}"]) if row[f"n{i}"] else c
+            for i, c in enumerate(centers)
+        ]
+    final = assign(pts, centers, "cluster").withColumn("cluster", F.col("cluster").cast("int"))
+    return final, centers

@@ -151,25 +151,16 @@ def preview(df: DataFrame, n: int = 5, order_by=None) -> DataFrame:
 def approx_column_profile(df: DataFrame, table_name: str, rsd: float = 0.01) -> DataFrame:
     """Exact non-NULL count and HyperLogLog++ distinct estimate per column.
 
-    The estimate's relative standard deviation is ``rsd``; sketches merge
-    map-side, so the cost is one pass with a fixed-size state per column.
+    Cells are unpivoted to (column, value) and sketched per column group, so
+    each aggregation row carries one sketch; sketches merge map-side and the
+    relative standard deviation of the estimate is ``rsd``.
     """
     data = normalize_nulls(df)
-    aggs = []
-    for i, c in enumerate(data.columns):
-        col = F.col(f"`{c}`")
-        aggs += [F.count(col).alias(f"nn{i}"), F.approx_count_distinct(col, rsd).alias(f"ad{i}")]
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(f"nn{i}").alias("non_null"),
-                F.col(f"ad{i}").alias("approx_distinct"),
-            )
-            for i, c in enumerate(data.columns)
-        ]
-    )
-    return data.agg(*aggs).select(F.lit(table_name).alias("table_name"), F.inline(entries))
+    pairs = ", ".join(f"'{c}', `{c}`" for c in data.columns)
+    cells = data.selectExpr(f"stack({len(data.columns)}, {pairs}) as (column_name, v)")
+    return cells.groupBy("column_name").agg(
+        F.count("v").alias("non_null"), F.approx_count_distinct("v", rsd).alias("approx_distinct")
+    ).select(F.lit(table_name).alias("table_name"), "column_name", "non_null", "approx_distinct")
 
 
 def null_token_census(df: DataFrame, table_name: str) -> DataFrame:
