@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import sharding, url_filter, warc
+from quayside.llm import sharding, simhash, url_filter, warc
 from quayside.llm.storage import table
 from quayside.session import work_folder
 
@@ -54,3 +54,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         "page_id", "payload_bytes", "payload_digest", "record_type",
         F.when(F.col("record_type") == "revisit", F.col("keeper")).alias("refers_to"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every document its SimHash fingerprint and the near-duplicate group it belongs to."""
+    found = simhash.near_duplicates(table(spark, folder, "documents"), shingle=3, radius=2)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
