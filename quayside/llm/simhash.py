@@ -19,7 +19,7 @@ from quayside.llm.storage import stored
 from quayside.operators.components import connected_components
 
 SEED = 42
-LEAF_ROWS = 20_000
+LEAF_ROWS = 100_000
 BLOCK = 1 << 20
 
 
