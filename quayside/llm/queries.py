@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import sharding, simhash, url_filter, warc
+from quayside.llm import packing, sharding, simhash, token_counts, url_filter, warc
 from quayside.llm.storage import table
 from quayside.session import work_folder
 
 SHARDS = 40
+SEQUENCE_TOKENS = 2048
 URL_RULES = [
     ("com", "/", "allow"),
     ("example.com", "/en/", "block"),
@@ -60,3 +63,22 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Give every document its SimHash fingerprint and the near-duplicate group it belongs to."""
     found = simhash.near_duplicates(table(spark, folder, "documents"), shingle=3, radius=2)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def counted_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Count every document's tokens and flag those longer than the context of 1,024 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counts = token_counts.count_tokens(table(spark, folder, "documents"), tokenizer)
+    return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into as few sequences of 2,048 tokens as possible."""
+    return packed_tokens(table(spark, folder, "documents"))
+
+
+def packed_tokens(documents: DataFrame) -> DataFrame:
+    """The place of every document's pieces in the packed sequences, with a checksum of their token ids."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.tokenized_pieces(documents, tokenizer, SEQUENCE_TOKENS)
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), SEQUENCE_TOKENS)

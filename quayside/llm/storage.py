@@ -13,7 +13,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     Unlike a cached table, the files survive the loss of any executor.
     """
     path = work_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
