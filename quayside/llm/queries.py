@@ -7,11 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import packing, sharding, simhash, token_counts, url_filter, warc
+from quayside.llm import packing, sharding, simhash, token_counts, toxicity, url_filter, warc
+from quayside.llm.labelled import is_held_out
 from quayside.llm.storage import table
 from quayside.session import work_folder
 
 SHARDS = 40
+LEAST_SCORE = 0.3
+TOXICITY_FOLD = {"folds": 4, "fold": 2}
 SEQUENCE_TOKENS = 2048
 URL_RULES = [
     ("com", "/", "allow"),
@@ -82,3 +85,19 @@ def packed_tokens(documents: DataFrame) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = packing.tokenized_pieces(documents, tokenizer, SEQUENCE_TOKENS)
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), SEQUENCE_TOKENS)
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's toxicity and mark the toxic ones."""
+    return scored_toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def scored_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    return _decided(toxicity.toxicity_scores(documents, labels, **TOXICITY_FOLD), **TOXICITY_FOLD)
+
+
+def _decided(scores: DataFrame, folds: int, fold: int) -> DataFrame:
+    return scores.select(
+        "doc_id", is_held_out(F.col("doc_id"), folds, fold).alias("held_out"), "score",
+        (F.col("score") >= LEAST_SCORE).cast("int").alias("predicted"),
+    )
