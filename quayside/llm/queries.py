@@ -7,13 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import packing, sharding, simhash, token_counts, toxicity, url_filter, warc
+from quayside.llm import packing, quality, sharding, simhash, token_counts, toxicity, url_filter, warc
 from quayside.llm.labelled import is_held_out
 from quayside.llm.storage import table
 from quayside.session import work_folder
 
 SHARDS = 40
 LEAST_SCORE = 0.3
+QUALITY_FOLD = {"folds": 5, "fold": 0}
 TOXICITY_FOLD = {"folds": 4, "fold": 2}
 SEQUENCE_TOKENS = 2048
 URL_RULES = [
@@ -87,6 +88,15 @@ def packed_tokens(documents: DataFrame) -> DataFrame:
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), SEQUENCE_TOKENS)
 
 
+def rated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality and mark the good ones."""
+    return scored_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def scored_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    return _decided(quality.quality_scores(documents, labels, **QUALITY_FOLD), **QUALITY_FOLD)
+
+
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document's toxicity and mark the toxic ones."""
     return scored_toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"))
