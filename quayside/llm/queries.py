@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import packing, quality, sharding, simhash, token_counts, toxicity, url_filter, warc
+from quayside.llm import decontaminate, nearest, packing, quality, sharding, simhash, token_counts, toxicity, url_filter, warc
 from quayside.llm.labelled import is_held_out
 from quayside.llm.storage import table
 from quayside.session import work_folder
@@ -65,10 +65,14 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Give every document its SimHash fingerprint and the near-duplicate group it belongs to."""
-    found = simhash.near_duplicates(table(spark, folder, "documents"), shingle=3, radius=2)
+    found = grouped_near_duplicates(table(spark, folder, "documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def grouped_near_duplicates(documents: DataFrame) -> DataFrame:
+    return simhash.near_duplicates(documents, shingle=3, radius=2)
+
+
 def counted_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Count every document's tokens and flag those longer than the context of 1,024 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -111,3 +115,17 @@ def _decided(scores: DataFrame, folds: int, fold: int) -> DataFrame:
         "doc_id", is_held_out(F.col("doc_id"), folds, fold).alias("held_out"), "score",
         (F.col("score") >= LEAST_SCORE).cast("int").alias("predicted"),
     )
+
+
+def leaked_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the benchmark passages that documents contain, with up to one edit in 20 characters."""
+    return found_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def found_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    return decontaminate.contaminated(documents, benchmark)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the 20 nearest embeddings of every twentieth one."""
+    return nearest.nearest_vectors(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
