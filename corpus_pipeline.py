@@ -14,9 +14,18 @@ from quayside.llm import queries
 from quayside.llm.storage import stored, table
 
 
+#: Ids that are sent to every task (about 100 MB) rather than shuffling the documents to them.
+MOST_SENT_IDS = 1 << 22
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``rejected``; documents without an id stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the ids in ``rejected``; documents without an id stay.
+
+    Up to ``MOST_SENT_IDS`` ids go to the documents; more are joined by a shuffle.
+    """
+    ids = stored(rejected.select("doc_id").distinct(), "rejected_ids")
+    small = ids.count() <= MOST_SENT_IDS
+    return docs.join(F.broadcast(ids) if small else ids, "doc_id", "left_anti").select(*docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,6 +43,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     groups = stored(queries.grouped_near_duplicates(docs), "near_duplicates")
     kept = without(docs, groups.where("doc_id != component_id"))
     repeated = stored(groups.groupBy("doc_id").count().where("count > 1 and doc_id is not null"), "repeated_ids")
+    if repeated.isEmpty():
+        return kept
     return without(kept, repeated).unionByName(
         kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
     )
