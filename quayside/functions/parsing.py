@@ -78,10 +78,10 @@ def zip5(c: Column) -> Column:
 
 
 def _accent_table() -> tuple[str, str]:
-    # Map each precomposed Latin letter to its base letter: the character left
+    # Map each precomposed letter of any script to its base letter: the character left
     # after Unicode NFD decomposition with the combining marks removed.
     src, dst = [], []
-    for cp in list(range(0x00C0, 0x0250)) + list(range(0x1E00, 0x1F00)):
+    for cp in range(0x00C0, 0x10000):
         ch = chr(cp)
         base = "".join(
             x for x in unicodedata.normalize("NFD", ch) if not unicodedata.combining(x)

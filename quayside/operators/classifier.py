@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, NGram, RegexTokenizer, VectorAssembler
+from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,23 +21,22 @@ def review_text(title: str = "review_comment_title", message: str = "review_comm
 
 
 def build_pipeline(features: int = 1 << 15) -> Pipeline:
-    tokens = RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"\p{L}+", gaps=False)
-    bigrams = NGram(n=2, inputCol="tokens", outputCol="bigrams")
-    tf1 = HashingTF(inputCol="tokens", outputCol="tf1", numFeatures=features)
-    tf2 = HashingTF(inputCol="bigrams", outputCol="tf2", numFeatures=features)
-    idf1 = IDF(inputCol="tf1", outputCol="idf1", minDocFreq=2)
-    idf2 = IDF(inputCol="tf2", outputCol="idf2", minDocFreq=2)
-    vec = VectorAssembler(inputCols=["idf1", "idf2"], outputCol="features")
-    lr = LogisticRegression(labelCol="label", featuresCol="features", maxIter=30, regParam=0.01)
-    return Pipeline(stages=[tokens, bigrams, tf1, tf2, idf1, idf2, vec, lr])
-
-
-def train(rows: DataFrame, model_path: str | None = None) -> PipelineModel:
-    """Fit on rows with ``text`` and a 0/1 ``label``; save the model when a path is given."""
-    model = build_pipeline().fit(rows)
-    if model_path:
-        model.write().overwrite().save(model_path)
-    return model
+    return Pipeline(stages=[
+        RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"\p{L}+", gaps=False),
+        HashingTF(inputCol="tokens", outputCol="counts", numFeatures=features),
+        IDF(inputCol="counts", outputCol="features"),
+        LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.01),
+    ])
+
+
+def train(rows: DataFrame, model_path: str) -> PipelineModel:
+    """Fit on rows with ``text`` and a 0/1 ``label``, save the model and return it as loaded.
+
+    A freshly fitted model holds its training summary, and with it the session,
+    which can't be sent to executors once the session has observed a write.
+    """
+    build_pipeline().fit(rows).write().overwrite().save(model_path)
+    return PipelineModel.load(model_path)
 
 
 def score(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:

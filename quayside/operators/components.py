@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.session import checkpointed
+
 
 def large_star(edges: DataFrame) -> DataFrame:
     """Hang every larger neighbour of a node on the smallest node around it."""
@@ -44,12 +46,12 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     nothing. The rounds go on until none changes an edge.
     """
     a, b = F.col(left), F.col(right)
-    current = (
-        edges.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("parent")).distinct().checkpoint()
+    current = checkpointed(
+        edges.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("parent")).distinct()
     )
     seen = _fingerprint(current)
     while True:
-        current = small_star(large_star(current)).checkpoint()
+        current = checkpointed(small_star(large_star(current)))
         now = _fingerprint(current)
         if now == seen:
             return current.withColumnRenamed("parent", "component")
@@ -66,7 +68,7 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataF
 
     Returns ``(l, label)`` for all left values, and the distinct ``(l, r)`` edges.
     """
-    e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct().checkpoint()
+    e = checkpointed(edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct())
     hub = e.groupBy("r").agg(F.min("l").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
     found = connected_components(e.join(hub, "r"), "l", "hub")
     labels = (

@@ -1,35 +1,28 @@
 """Lloyd's k-means on two coordinates with deterministic initial centers.
 
-Points stay distributed; each round assigns every point to its nearest
-center with a generated expression over the k centers (held as literals, k is
-small), and one aggregation yields the new centers, the only data that comes
+Points stay distributed; each round assigns every point to the nearest
+of the k centers, and one aggregation yields the new centers, the only data that comes
 back to the driver. A round also counts how many assignments changed, which
 decides when to stop.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.session import checkpointed
+
 
 def assign(df: DataFrame, centers: list[tuple[float, float]], out: str) -> DataFrame:
-    """Add ``out``: index of the center with the smallest squared distance, ties to the lower.
+    """Add ``out``: the number of the nearest center, the lowest of equally near ones.
 
-    Distances are projected as columns first, so the expression grows linearly
-    with the number of centers.
+    The centers are one array value, so every round runs the same generated code.
     """
-    dists = [
-        (F.pow(F.col("x") - F.lit(cx), 2) + F.pow(F.col("y") - F.lit(cy), 2)).alias(f"__d{i}")
-        for i, (cx, cy) in enumerate(centers)
-    ]
-    with_d = df.select("*", *dists)
-    names = [f"__d{i}" for i in range(len(centers))]
-    smallest = F.least(*[F.col(n) for n in names]) if len(names) > 1 else F.col(names[0])
-    pick = F.when(F.col(names[0]) == smallest, F.lit(0))
-    for i, n in enumerate(names[1:], start=1):
-        pick = pick.when(F.col(n) == smallest, F.lit(i))
-    return with_d.withColumn(out, pick).drop(*names)
+    points = F.array(*[F.struct(F.lit(x).alias("x"), F.lit(y).alias("y")) for x, y in centers])
+    away = F.transform(points, lambda c: F.pow(F.col("x") - c["x"], 2) + F.pow(F.col("y") - c["y"], 2))
+    nearest = df.withColumn("__away", away)
+    return nearest.withColumn(out, F.array_position("__away", F.array_min("__away")).cast("int") - 1).drop("__away")
 
 
 def kmeans(points: DataFrame, key: str, x: str, y: str, k: int, max_rounds: int = 100):
@@ -39,7 +32,7 @@ def kmeans(points: DataFrame, key: str, x: str, y: str, k: int, max_rounds: int
     cluster keeps its center. Stops when no assignment changes or after
     ``max_rounds`` rounds.
     """
-    pts = points.select(key, F.col(x).alias("x"), F.col(y).alias("y")).checkpoint()
+    pts = checkpointed(points.select(key, F.col(x).alias("x"), F.col(y).alias("y")))
     seeds = pts.orderBy(key).limit(k).collect()
     centers = [(float(r["x"]), float(r["y"])) for r in seeds]
     if not centers:
@@ -47,28 +40,14 @@ def kmeans(points: DataFrame, key: str, x: str, y: str, k: int, max_rounds: int
     previous = None
     for _ in range(max_rounds):
         current = assign(pts, centers, "cluster")
-        if previous is not None:
-            current = assign(current, previous, "before")
-        # One global aggregation per round: per-cluster sums and counts, plus how
-        # many points changed cluster since the previous centers.
-        aggs = []
-        for i in range(len(centers)):
-            hit = F.col("cluster") == F.lit(i)
-            aggs += [
-                F.count_if(hit).alias(f"n{i}"),
-                F.sum(F.when(hit, F.col("x"))).alias(f"sx{i}"),
-                F.sum(F.when(hit, F.col("y"))).alias(f"sy{i}"),
-            ]
-        changed = (
-            F.count_if(F.col("cluster") != F.col("before")) if previous is not None else F.lit(-1)
-        )
-        row = current.agg(*aggs, changed.alias("changed")).first()
-        if row["changed"] == 0:
-            break
+        before = assign(current, previous, "before") if previous else current.withColumn("before", F.lit(-1))
+        sums = before.groupBy("cluster").agg(
+            F.avg("x").alias("x"), F.avg("y").alias("y"), F.count_if(F.col("cluster") != F.col("before")).alias("changed")
+        ).collect()
         previous = centers
-        centers = [
-            (row[f"sx{i}"] / row[f"n{i}"], row[f"sy{i}"] / row[f"n{i}"]) if row[f"n{i}"] else c
-            for i, c in enumerate(centers)
-        ]
-    final = assign(pts, centers, "cluster").withColumn("cluster", F.col("cluster").cast("int"))
-    return final, centers
+        if not any(row["changed"] for row in sums):
+            break
+        moved = {row["cluster"]: (row["x"], row["y"]) for row in sums}
+        centers = [moved.get(i, center) for i, center in enumerate(centers)]
+    # The clusters of the last round that ran, not those of the centers it led to.
+    return assign(pts, previous, "cluster"), centers

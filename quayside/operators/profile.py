@@ -100,9 +100,14 @@ def canonical_double_text(d: Column) -> Column:
     plain = F.regexp_replace(dec.cast("string"), r"0+$", "")
     plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
     exact = dec.isNotNull() & (dec.cast("double") == d)
-    return F.when(d.isNull(), F.lit(None).cast("string")).when(exact, plain).otherwise(
-        d.cast("string")
+    text = d.cast("string")
+    digits = F.regexp_replace(F.regexp_extract(text, r"^-?([0-9.]+)E", 1), r"\.0?", "")
+    exponent = F.regexp_extract(text, r"E(-?[0-9]+)$", 1).try_cast("int")
+    unsigned = F.when(exponent < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)).otherwise(
+        F.concat(F.rpad(digits, exponent + 1, "0"), F.lit(".0"))
     )
+    spelt = F.when(exponent.isNull(), text).otherwise(F.concat(F.when(d < 0, "-").otherwise(""), unsigned))
+    return F.when(d.isNull(), F.lit(None).cast("string")).when(exact, plain).otherwise(spelt)
 
 
 def render_as(c: Column, type_name: str) -> Column:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.session import checkpointed
+
 
 def global_running_total(
     df: DataFrame, order_by: list[Column], value: str, partitions: int | None = None
@@ -22,7 +24,7 @@ def global_running_total(
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order_by).withColumn("__pid", F.spark_partition_id())
     # Pin the partition assignment so offsets and rows agree on recomputation.
-    ranged = ranged.checkpoint(eager=True)
+    ranged = checkpointed(ranged)
     stats = (
         ranged.groupBy("__pid")
         .agg(F.count(F.lit(1)).alias("__n"), F.sum(value).alias("__s"))

@@ -16,6 +16,7 @@ from quayside.functions.nulls import normalize_nulls
 from quayside.functions.parsing import parse_timestamp, score_value
 from quayside.operators.ranking import global_running_total, scalar, top_k_per_group
 from quayside.plans.model import Model, customer_person_summary
+from quayside.session import checkpointed
 
 EXCLUDED_STATUSES = ("canceled", "unavailable")
 MONEY = "decimal(18,2)"
@@ -122,17 +123,17 @@ def seller_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def category_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Per English category: lines, sales and share of all sales."""
     m = Model(spark, folder)
-    per = _revenue_lines(m).groupBy("category_en").agg(
+    per = checkpointed(_revenue_lines(m).groupBy("category_en").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(_amount(F.col("price"))).cast(MONEY).alias("revenue"),
-    )
+    ))
     total = scalar(per, F.sum("revenue"))
     return per.withColumn("share", _share(F.col("revenue"), total))
 
 
 def seller_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """Sellers ranked by revenue with the cumulative share of all revenue."""
-    per = _seller_revenue(Model(spark, folder)).select("seller_id", "revenue")
+    per = checkpointed(_seller_revenue(Model(spark, folder)).select("seller_id", "revenue"))
     total = scalar(per, F.sum("revenue"))
     ranked = global_running_total(
         per, [F.col("revenue").desc(), F.col("seller_id").asc()], "revenue"
@@ -314,21 +315,19 @@ def review_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per word of the review comments: occurrences, reviews using it, low-score reviews using it."""
     m = Model(spark, folder)
     r = _reviews(m).where(F.col("review_comment_message").isNotNull()).select(
-        F.regexp_extract_all(
-            F.lower(F.col("review_comment_message")), F.lit(r"\p{L}+"), 0
+        F.array_sort(
+            F.transform(F.regexp_extract_all("review_comment_message", F.lit(r"\p{L}+"), 0), F.lower)
         ).alias("words"),
         F.coalesce(F.trim(F.col("review_score")).isin("1", "2"), F.lit(False)).alias("low"),
     )
-    occurrences = r.select(F.explode("words").alias("word")).groupBy("word").agg(
-        F.count(F.lit(1)).alias("occurrences")
-    )
-    per_review = (
-        r.select(F.explode(F.array_distinct("words")).alias("word"), "low")
-        .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("reviews"), F.count_if("low").alias("low_reviews"))
+    # In sorted words, the first of equal ones stands for the review.
+    marked = F.transform(
+        "words", lambda w, i: F.struct(w.alias("word"), (~F.get("words", i - 1).eqNullSafe(w)).alias("first"))
     )
-    return occurrences.join(per_review, "word").select(
-        "word", "occurrences", "reviews", "low_reviews"
+    return r.select("low", F.inline(marked)).groupBy("word").agg(
+        F.count(F.lit(1)).alias("occurrences"),
+        F.count_if("first").alias("reviews"),
+        F.count_if(F.col("first") & F.col("low")).alias("low_reviews"),
     )
 
 

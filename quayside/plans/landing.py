@@ -27,7 +27,7 @@ from quayside.sources.landing import (
 
 
 def _missing(header: Column, target: Column) -> Column:
-    return F.filter(target, lambda t: ~F.array_contains(header, t))
+    return F.filter(target, lambda t: ~F.exists(header, lambda h: h.eqNullSafe(t)))
 
 
 def _unknown(header: Column, target: Column) -> Column:
@@ -36,7 +36,7 @@ def _unknown(header: Column, target: Column) -> Column:
 
 def _repeated(header: Column) -> Column:
     return F.filter(
-        F.array_distinct(header), lambda h: F.size(F.filter(header, lambda x: x == h)) > 1
+        F.array_distinct(header), lambda h: F.size(F.filter(header, lambda x: x.eqNullSafe(h))) > 1
     )
 
 

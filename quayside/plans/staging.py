@@ -47,9 +47,8 @@ class LoadOutcome:
         return (self.table_name, self.status, int(self.rows_loaded), self.error)
 
 
-def _first_line(e: Exception) -> str:
-    text = str(e).strip()
-    return text.splitlines()[0][:500] if text else type(e).__name__
+def _message(e: Exception) -> str:
+    return str(e).strip() or type(e).__name__
 
 
 def _classify_write_error(e: Exception) -> str:
@@ -106,7 +105,7 @@ def refresh(
     except SourceError as e:
         return LoadOutcome(spec.table, e.status, 0, str(e))
     except Exception as e:
-        return LoadOutcome(spec.table, "parse_error", 0, _first_line(e))
+        return LoadOutcome(spec.table, "parse_error", 0, _message(e))
 
     if before_write is not None:
         staged = before_write(staged)
@@ -117,7 +116,7 @@ def refresh(
             staged, table, {"long_records": long_count}, data_cols
         )
     except Exception as e:
-        return LoadOutcome(spec.table, _classify_write_error(e), 0, _first_line(e))
+        return LoadOutcome(spec.table, _classify_write_error(e), 0, _message(e))
 
     if metrics["long_records"]:
         tables.discard(spark, side)
@@ -132,7 +131,7 @@ def refresh(
             tables.publish(spark, side, table)
     except Exception as e:
         tables.discard(spark, side)
-        return LoadOutcome(spec.table, "write_error", 0, _first_line(e))
+        return LoadOutcome(spec.table, "write_error", 0, _message(e))
     return LoadOutcome(spec.table, "ok", int(metrics["rows"]))
 
 
@@ -155,7 +154,7 @@ def load_manifest(
         try:
             return refresh(spark, spec, path, f"{database}.{spec.table}", mode)
         except Exception as e:
-            return LoadOutcome(spec.table, "write_error", 0, _first_line(e))
+            return LoadOutcome(spec.table, "write_error", 0, _message(e))
 
     # Entries are independent, so their jobs run side by side; the report keeps
     # manifest order.

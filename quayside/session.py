@@ -11,7 +11,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_FALLBACK: dict[int, str] = {}
 
@@ -37,6 +37,12 @@ def shared_dir(spark: SparkSession) -> str:
     return _LOCAL_FALLBACK[key].rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder, with its lineage cut."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def unique_name(prefix: str) -> str:
     clean = re.sub(r"[^a-z0-9_]", "_", prefix.lower())
     return f"{clean}_{uuid.uuid4().hex[:12]}"

@@ -2,8 +2,8 @@
 
 Spark commits each partition on its own connection, so an overwrite straight
 into the target is not all-or-nothing for the database's readers. This writer
-loads a side table in batches and then swaps it in with one transaction of
-DDL statements issued over the same JDBC connection properties.
+loads a side table in batches and returns its name; swapping it in is left to the
+database's own statements.
 """
 
 from __future__ import annotations

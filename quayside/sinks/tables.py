@@ -34,6 +34,10 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 
 
+def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+
+
 def recreate_table(spark: SparkSession, table: str, schema: T.StructType) -> None:
     """Drop the table if it exists, with its data, and create it empty."""
     spark.sql(f"DROP TABLE IF EXISTS {quote(table)}")
@@ -126,6 +130,9 @@ def publish(spark: SparkSession, side: str, table: str) -> None:
         if had_old:
             spark.sql(f"ALTER TABLE {quote(previous)} RENAME TO {quote(table)}")
         raise
+    if partition_columns(spark, table):
+        # The catalog still has each partition where the side table was.
+        spark.sql(f"ALTER TABLE {quote(table)} RECOVER PARTITIONS")
     if had_old:
         spark.sql(f"DROP TABLE IF EXISTS {quote(previous)}")
 

@@ -19,8 +19,8 @@ from pyspark.sql import types as T
 
 CORRUPT = "_corrupt_record"
 
-# A quoted field: quote, then runs of non-quote characters or doubled quotes, then quote.
-QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
+# A quoted field: only a quote that opens the field starts one; inside, quotes are doubled.
+QUOTED_FIELD = r'(^|,)"(?:[^"]++|"")*+"'
 
 CSV_OPTIONS = {
     "header": "true",
@@ -70,7 +70,7 @@ def read_header(spark: SparkSession, path: str, multiline: bool = True) -> list[
 
 def field_count(raw_record: Column) -> Column:
     """Number of fields in a raw CSV record, ignoring commas inside quotes."""
-    return F.size(F.split(F.regexp_replace(raw_record, QUOTED_FIELD, ""), ",", -1))
+    return F.size(F.split(F.regexp_replace(raw_record, QUOTED_FIELD, "$1"), ",", -1))
 
 
 @dataclass

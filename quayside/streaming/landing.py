@@ -9,12 +9,12 @@ nor repeats a record.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.plans.landing import bound_records, file_checks
-from quayside.sinks import tables
 
 LANDING_SCHEMA = T.StructType(
     [
@@ -50,7 +50,9 @@ def _write_batch_partition(batch: DataFrame, batch_id: int, path: str) -> None:
 def _read_or_empty(spark: SparkSession, path: str, schema: str, before_batch: int) -> DataFrame:
     try:
         df = spark.read.parquet(path)
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     return df.where(F.col("batch_id") < before_batch).drop("batch_id")
 
@@ -110,54 +112,37 @@ def ingested_records(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def monitor_arrivals(
-    spark: SparkSession, source: str, table: str, checkpoint: str,
-    files_per_batch: int = 1, watermark: str = "1 hour",
-):
-    """Files, bytes and empty files per target table and clock hour of arrival.
+def monitor_arrivals(spark: SparkSession, source: str, output: str, checkpoint: str, files_per_batch: int = 1):
+    """Count files, bytes and empty files per target table and clock hour of arrival, as they land.
 
-    A windowed aggregation with a watermark keeps per-window counts in the
-    state store; each micro-batch's updated windows are merged into ``table``
-    (an all-or-nothing table swap), so the table holds every window's final
-    counts however the stream was split into batches.
+    Every micro-batch writes the counts of its own files to its own partition of
+    ``output``, however late they come; ``arrival_counts`` sums them. There is no
+    state to keep and no watermark to miss.
     """
-    stream = landing_stream(spark, source, files_per_batch)
     size = F.octet_length("body")
-    # Watermarks need a zone-aware event time; hour windows are the same wall-clock
-    # hours in any zone with a whole-hour offset.
-    events = stream.withColumn("event_time", F.col("arrived_at").cast("timestamp"))
-    counts = (
-        events.withWatermark("event_time", watermark)
-        .groupBy("target_table", F.window("event_time", "1 hour"))
-        .agg(
-            F.count(F.lit(1)).alias("files"),
-            F.sum(size).cast("bigint").alias("bytes"),
-            F.count_if(size == 0).alias("empty_files"),
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        # A window over a time without zone is the same clock hour in every session time zone.
+        counts = batch.groupBy("target_table", F.window("arrived_at", "1 hour").alias("hour")).agg(
+            F.count(F.lit(1)).alias("files"), F.sum(size).cast("bigint").alias("bytes"), F.count_if(size == 0).alias("empty_files")
         )
-        .select(
-            "target_table",
-            F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-            "files",
-            "bytes",
-            "empty_files",
+        _write_batch_partition(
+            counts.select("target_table", F.col("hour.start").alias("window_start"), "files", "bytes", "empty_files"), batch_id, output
         )
-    )
-    keys = ["target_table", "window_start"]
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        if tables.table_exists(spark, table):
-            kept = spark.table(table).join(batch.select(*keys), keys, "left_anti")
-            merged = kept.unionByName(batch)
-        else:
-            merged = batch
-        tables.replace_rows(merged, table)
 
     query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(upsert)
+        landing_stream(spark, source, files_per_batch)
+        .writeStream.foreachBatch(count)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
     return query
+
+
+def arrival_counts(spark: SparkSession, output: str) -> DataFrame:
+    """The counts per target table and hour that ``monitor_arrivals`` has written so far."""
+    return spark.read.parquet(output).groupBy("target_table", "window_start").agg(
+        *[F.sum(c).alias(c) for c in ("files", "bytes", "empty_files")]
+    )
