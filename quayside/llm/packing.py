@@ -10,6 +10,7 @@ cluster numbers the pieces of each length and looks up each number's place.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +64,12 @@ class WordTokenizer:
             yield b"".join([self.ids[word] for word in words])
 
 
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer per Python process, so that its tasks share the words they have seen."""
+    return WordTokenizer(path)
+
+
 def tokenized_pieces(documents: DataFrame, tokenizer: str, length: int, end_id: int = 0) -> DataFrame:
     """``(doc_id, piece, start, length, token_ids)``: each document's tokens and ``end_id``, cut every ``length`` tokens.
 
@@ -76,7 +83,7 @@ def tokenized_pieces(documents: DataFrame, tokenizer: str, length: int, end_id:
     end = int(end_id).to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(tokenizer)
+        words = word_tokenizer(tokenizer)
         for batch in batches:
             rows = []
             texts = [text or "" for text in batch.column("text").to_pylist()]

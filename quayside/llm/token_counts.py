@@ -8,9 +8,11 @@ frequent pre-tokens goes to every task, and only the others are joined.
 
 from __future__ import annotations
 
+import os
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import pyarrow as pa
 import xxhash
@@ -21,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from quayside.llm.storage import stored
 
 COMMON = 1 << 18
-HELD = 1 << 19
+HELD = 1 << 17
 WHITE_RUN = re.compile(r"[ \n][ \n]")
 WORD_START = re.compile(r"(?<=\S)(?=[ \n])")
 
@@ -38,11 +40,13 @@ def pre_tokens(text: str) -> list[str]:
     return [first, *[piece if piece[:1] == "\n" else " " + piece for piece in rest]]
 
 
+@cache
 def piece_counter(path: str) -> Callable[[list[str]], list[int]]:
     """Token counts by the tokenizer file at ``path``: a ``.json`` or a sentencepiece ``.model`` file."""
     if path.endswith(".json"):
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks of a job already use all cores
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -78,6 +82,25 @@ def piece_table(documents: DataFrame, tokenizer: str) -> DataFrame:
     return stored(distinct_pre_tokens(documents).mapInArrow(run, "piece string, n long, tokens long"), "pre_tokens")
 
 
+def common_pieces(pieces: DataFrame, most: int) -> dict[str, int]:
+    """The token counts of the most frequent pre-tokens, at most ``most`` of them.
+
+    Frequencies fall into a few hundred steps; the driver first learns how many
+    pre-tokens each step has, and then fetches the steps that fit.
+    """
+    step = F.floor(F.log2("n") * 8)
+    fitting, held = None, 0
+    for row in sorted(pieces.groupBy(step.alias("step")).count().collect(), key=lambda row: -row["step"]):
+        held += row["count"]
+        if held > most:
+            break
+        fitting = row["step"]
+    if fitting is None:
+        return {}
+    found = pieces.where(step >= fitting).select("piece", "tokens").toArrow()
+    return dict(zip(found.column("piece").to_pylist(), found.column("tokens").to_pylist()))
+
+
 def count_tokens(documents: DataFrame, tokenizer: str, common: int = COMMON) -> DataFrame:
     """``(doc_id, n_bytes, n_tokens)`` for every row of ``documents`` (doc_id, text), special tokens left out.
 
@@ -86,8 +109,7 @@ def count_tokens(documents: DataFrame, tokenizer: str, common: int = COMMON) ->
     text counts as empty; repeated rows each get their count.
     """
     pieces = piece_table(documents, tokenizer)
-    frequent = pieces.orderBy(F.desc("n"), "piece").limit(common).select("piece", "tokens").toPandas()
-    shared = documents.sparkSession.sparkContext.broadcast(dict(zip(frequent["piece"], frequent["tokens"].tolist())))
+    shared = documents.sparkSession.sparkContext.broadcast(common_pieces(pieces, common))
     id_type = documents.schema["doc_id"].dataType
     layout = pa.schema([("doc_id", to_arrow_type(id_type)), ("digest", pa.int32()), ("n_bytes", pa.int64()),
                         ("tokens", pa.int64()), ("piece", pa.string()), ("times", pa.int64())])
