@@ -22,6 +22,7 @@ from quayside.llm.numbering import number_within
 from quayside.llm.storage import stored
 
 CACHED_WORDS = 1 << 20
+GROUP_CHARACTERS = 1 << 21
 ROUNDS = 150
 LEARNING_RATE = 0.5
 NUMBERING_BLOCKS = 64
@@ -31,7 +32,7 @@ class WordTokenizer:
     """Token ids of texts as little-endian unsigned 32-bit values, with the ids of words kept.
 
     For tokenizers that drop white space: no token then spans it, so that words
-    can be encoded alone. Words that are new in a batch of texts are encoded together.
+    can be encoded alone. Words that are new in a group of texts are encoded together.
     """
 
     def __init__(self, path: str):
@@ -54,6 +55,17 @@ class WordTokenizer:
             begin = end
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """The token ids of each text; about ``GROUP_CHARACTERS`` characters are split into words at a time."""
+        group, held = [], 0
+        for text in texts:
+            group.append(text)
+            held += len(text)
+            if held > GROUP_CHARACTERS:
+                yield from self.encode_group(group)
+                group, held = [], 0
+        yield from self.encode_group(group)
+
+    def encode_group(self, texts: list[str]) -> Iterator[bytes]:
         if len(self.ids) > CACHED_WORDS:
             self.ids.clear()
         split = [text.encode("utf-8").split() for text in texts]
