@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm import decontaminate, nearest, packing, quality, sharding, simhash, token_counts, toxicity, url_filter, warc
 from quayside.llm.labelled import is_held_out
-from quayside.llm.storage import table
+from quayside.llm.storage import stored, table
 from quayside.session import work_folder
 
 SHARDS = 40
@@ -49,7 +49,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every page as WARC records, read the archives back and report each capture's payload."""
     path = work_folder(spark, "warc")
     warc.write_captures(table(spark, folder, "pages"), path)
-    captures = warc.assemble_captures(warc.read_records(spark, path)).select(
+    # Lengths and digests are taken from the payloads as they are read; the payloads can stay in the archives.
+    records = stored(warc.read_records(spark, path).drop("payload"), "archive_records")
+    captures = warc.assemble_captures(records).select(
         F.get("metadata", F.lit(0))["fields"]["page-id"].cast("long").alias("page_id"),
         "capture_id", "response.payload_bytes", "response.payload_digest", "response.record_type",
         F.coalesce("response.refers_to", "capture_id").alias("kept_by"),

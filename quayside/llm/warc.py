@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 CRLF = "\r\n"
 BATCH_BYTES = 8 << 20
+RESPONSE_COLUMNS = ["record_id", "record_type", "refers_to", "target_uri", "payload", "payload_bytes", "payload_digest"]
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_SCHEMA = (
     "record_id string, record_type string, concurrent_to array<string>, refers_to string, target_uri string,"
@@ -190,7 +191,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     A request or metadata record belongs to the response that it names in
     ``WARC-Concurrent-To``, or that names it. Records whose response is missing
-    are kept, with a NULL ``response``.
+    are kept, with a NULL ``response``. Records read without their payload give
+    captures without it.
     """
     answers = F.col("record_type").isin("response", "revisit", "resource")
     responses = records.where(answers)
@@ -204,7 +206,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
                for kind, name, columns in (("request", "requests", ["record_id", "target_uri"]),
                                            ("metadata", "metadata", ["record_id", "fields"]))])
     )
-    response = F.struct("record_id", "record_type", "refers_to", "target_uri", "payload", "payload_bytes", "payload_digest")
+    response = F.struct(*[c for c in RESPONSE_COLUMNS if c in records.columns])
     return responses.select(F.col("record_id").alias("capture_id"), response.alias("response")).join(
         companions, "capture_id", "full"
     )
