@@ -1,13 +1,16 @@
 """Checking and loading a landing folder of CSV files, each a function of (spark, folder).
 
-All files are checked in one distributed pass: bodies are parsed into records,
-record widths are counted per file, and each header is bound to its target
-table's columns with higher-order array functions. The per-file verdict then
+All files are checked in one distributed pass without a shuffle: the parser
+returns each file's header and counts its records by width, and each header is
+bound to its target table's columns with higher-order array functions. The per-file verdict then
 decides what loads; nothing is looped over on the driver.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +18,13 @@ from quayside.functions.nulls import null_if_token
 from quayside.operators.ranking import global_running_total
 from quayside.operators.typed import ORDER_TIMES
 from quayside.schemas import SPECS_BY_TABLE
-from quayside.session import work_database
+from quayside.session import checkpointed, work_database, work_folder
 from quayside.sinks import tables
 from quayside.sources.landing import (
+    FILE_COLUMNS,
+    describe_files,
     header_line,
-    parse_headers,
+    parse_bound_records,
     parse_records,
     read_landing,
     target_columns,
@@ -47,43 +52,19 @@ def file_checks(landing: DataFrame) -> DataFrame:
     repeated header names, parse_error when a record is longer than the
     header, else ok. reason names the same cases for quarantine.
     """
-    headers = parse_headers(landing)
-    records = parse_records(landing)
-    widths = headers.select("file_id", F.coalesce(F.size("header"), F.lit(0)).alias("width"))
-    stats = (
-        records.join(widths, "file_id")
-        .groupBy("file_id")
-        .agg(
-            F.count(F.lit(1)).alias("records"),
-            F.count_if(F.size("fields") < F.col("width")).alias("short_records"),
-            F.count_if(F.size("fields") > F.col("width")).alias("long_records"),
-        )
-    )
-    meta = landing.select("file_id", "target_table", "file_path", "arrived_at")
-    target = target_columns()[F.col("target_table")]
-    target = F.coalesce(target, F.array().cast("array<string>"))
-    header = F.coalesce(F.col("header"), F.array().cast("array<string>"))
-    j = meta.join(headers, "file_id").join(stats, "file_id", "left")
-    j = j.select(
-        "file_id",
-        "target_table",
-        "file_path",
-        "arrived_at",
-        "empty_body",
-        F.col("header"),
-        F.coalesce(F.size("header"), F.lit(0)).cast("int").alias("header_width"),
-        F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
-        F.coalesce("short_records", F.lit(0)).cast("bigint").alias("short_records"),
-        F.coalesce("long_records", F.lit(0)).cast("bigint").alias("long_records"),
-        F.when(F.col("empty_body"), F.array().cast("array<string>"))
-        .otherwise(_missing(header, target))
-        .alias("missing_columns"),
-        F.when(F.col("empty_body"), F.array().cast("array<string>"))
-        .otherwise(_unknown(header, target))
-        .alias("unknown_columns"),
-        F.when(F.col("empty_body"), F.array().cast("array<string>"))
-        .otherwise(_repeated(header))
-        .alias("repeated_columns"),
+    nothing = F.array().cast("array<string>")
+    target = F.coalesce(target_columns()[F.col("target_table")], nothing)
+    header = F.coalesce("header", nothing)
+
+    def unless_empty(names: Column) -> Column:
+        return F.when(F.col("empty_body"), nothing).otherwise(names)
+
+    j = describe_files(landing).select(
+        *FILE_COLUMNS, "empty_body", "header", F.size(header).alias("header_width"),
+        "records", "short_records", "long_records",
+        unless_empty(_missing(header, target)).alias("missing_columns"),
+        unless_empty(_unknown(header, target)).alias("unknown_columns"),
+        unless_empty(_repeated(header)).alias("repeated_columns"),
     )
     mismatch = (F.size("unknown_columns") > 0) | (F.size("repeated_columns") > 0)
     no_header = F.col("empty_body") | F.col("header").isNull()
@@ -203,44 +184,62 @@ def first_deliveries(landing: DataFrame) -> DataFrame:
 
 
 def bound_records(landing: DataFrame, checks: DataFrame) -> DataFrame:
-    """Records of ok files as (target_table, file_id, record_no, values).
+    """Records of ok files as (target_table, arrived_at, file_id, record_no, values).
 
     ``values`` maps every target column to the field under the same header
     name, null tokens as NULL; absent columns and fields are NULL.
     """
-    ok = checks.where(F.col("status") == "ok").select("file_id", "target_table", "header")
-    recs = parse_records(landing).join(ok, "file_id")
-    target = target_columns()[F.col("target_table")]
-    field_of = lambda name: null_if_token(
-        F.get(F.col("fields"), F.array_position(F.col("header"), name).cast("int") - 1)
+    accepted = landing.join(checks.where("status = 'ok'").select("file_id"), "file_id", "left_semi")
+    values = F.map_from_arrays(target_columns()[F.col("target_table")], F.transform("fields", null_if_token))
+    return parse_bound_records(accepted).select(
+        "target_table", "arrived_at", "file_id", "record_no", values.alias("values")
     )
-    values = F.map_from_arrays(target, F.transform(target, field_of))
-    return recs.select("target_table", "file_id", "record_no", values.alias("values"))
+
+
+def load_files(spark: SparkSession, landing: DataFrame, checks: DataFrame, db: str) -> None:
+    """Load the files that ``checks`` (stored, one row per file) calls ok into their staging tables in ``db``.
+
+    A staging table has its target's columns and each record's ``file_id`` and
+    ``record_no``, partitioned by day of arrival. Loading a file again replaces its
+    own records only. Bodies are parsed once for all tables.
+    """
+    path = work_folder(spark, "landed_records")
+    records = bound_records(landing, checks).withColumn("arrived_on", F.to_date("arrived_at"))
+    records.write.partitionBy("target_table").parquet(path)
+    records = spark.read.schema(records.schema).parquet(path)
+    files = checks.where("status = 'ok'").select("target_table", "file_id", F.to_date("arrived_at").alias("arrived_on"))
+    fed = [row["target_table"] for row in files.select("target_table").distinct().collect()]
+
+    def load(name: str) -> None:
+        rows = records.where(F.col("target_table") == name).select(
+            *[F.col("values")[c].alias(c) for c in SPECS_BY_TABLE[name].columns], "file_id", "record_no", "arrived_on"
+        )
+        tables.replace_files(rows, files.where(F.col("target_table") == name), f"{db}.{name}")
+
+    with ThreadPoolExecutor(len(SPECS_BY_TABLE)) as pool:
+        list(pool.map(inheritable_thread_target(spark)(load), fed))
+
+
+def loaded_records(spark: SparkSession, db: str) -> DataFrame:
+    """All records of the staging tables in ``db``: (target_table, file_id, record_no, values)."""
+    found = spark.createDataFrame([], "target_table string, file_id long, record_no long, values map<string,string>")
+    for name, spec in SPECS_BY_TABLE.items():
+        if tables.table_exists(spark, f"{db}.{name}"):
+            values = F.create_map(*[part for c in spec.columns for part in (F.lit(c), F.col(c))])
+            found = found.union(spark.table(f"{db}.{name}").select(F.lit(name), "file_id", "record_no", values))
+    return found
 
 
 def load_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed file as its own manifest entry: status and rows loaded.
 
-    Records of passing files are written once into ``landed_records``,
-    partitioned by (target_table, file_id); dynamic partition overwrite makes
-    each file refresh only its own partition, and a failed file writes nothing.
-    The report is written as a table too.
+    Each passing file refreshes its own records in its target's staging table,
+    and a failed file writes nothing. The report is written as a table too.
     """
     landing = read_landing(spark, folder)
-    checks = file_checks(landing).checkpoint()
+    checks = checkpointed(file_checks(landing))
     db = work_database(spark, "landing_load")
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (
-            bound_records(landing, checks)
-            .write.mode("overwrite")
-            .partitionBy("target_table", "file_id")
-            .format("parquet")
-            .saveAsTable(f"`{db}`.`landed_records`")
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    load_files(spark, landing, checks, db)
     report = checks.select(
         "file_id", "target_table", "status",
         F.when(F.col("status") == "ok", F.col("records")).otherwise(F.lit(0)).cast("bigint").alias(
@@ -258,20 +257,10 @@ def landing_batch_load(spark: SparkSession, landing: DataFrame, db: str) -> Data
     rows appended. Rejected files go to a quarantine table with the reason.
     """
     checks = file_checks(landing).join(first_deliveries(landing), "file_id")
-    take = checks.withColumn(
+    take = checkpointed(checks.withColumn(
         "status", F.when(~F.col("first_delivery"), F.lit("skipped")).otherwise(F.col("status"))
-    ).checkpoint()
-    # Parsed once, then fanned out to the nine staging tables.
-    values = bound_records(landing, take).checkpoint()
-    for table in SPECS_BY_TABLE:
-        spec = SPECS_BY_TABLE[table]
-        full = f"{db}.{table}"
-        if not tables.table_exists(spark, full):
-            tables.recreate_table(spark, full, spec.schema)
-        rows = values.where(F.col("target_table") == table).select(
-            *[F.col("values")[c].alias(c) for c in spec.columns]
-        )
-        tables.append_rows(rows, full)
+    ))
+    load_files(spark, landing, take, db)
     quarantine = take.where(~F.col("status").isin("ok", "skipped")).select(
         "file_id", "file_path", "target_table", "reason"
     )
@@ -324,10 +313,9 @@ def merge_orders(spark: SparkSession, updates: DataFrame, table: str) -> int:
 def order_records(landing: DataFrame) -> DataFrame:
     """Records of ok orders files, bound by header name, with their file's arrival."""
     orders = landing.where(F.col("target_table") == "stg_orders")
-    checks = file_checks(orders)
+    checks = checkpointed(file_checks(orders))
     values = bound_records(orders, checks)
-    arrivals = orders.select("file_id", "arrived_at")
-    return values.join(arrivals, "file_id").select(
+    return values.select(
         "arrived_at", "file_id", "record_no", *[F.col("values")[c].alias(c) for c in ORDER_COLUMNS]
     )
 

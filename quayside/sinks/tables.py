@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quayside.session import checkpointed
+
 PREVIOUS_SUFFIX = "__previous"
 
 
@@ -149,3 +151,28 @@ def replace_rows(df: DataFrame, table: str, partition_by=()) -> int:
     side, metrics = stage_side_table(df, table, partition_by=partition_by)
     publish(df.sparkSession, side, table)
     return int(metrics["rows"])
+
+
+def replace_files(rows: DataFrame, files: DataFrame, table: str) -> None:
+    """Put ``rows`` into ``table`` in place of what it holds of ``files`` (file_id, arrived_on).
+
+    ``rows`` has the table's columns with ``file_id`` and the partition column
+    ``arrived_on``. Files that are new to the table are appended. If some are loaded
+    already, the days they arrived on are written anew, with the other files' rows.
+    """
+    spark = rows.sparkSession
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {quote(table)} ({columns}) USING parquet"
+        " OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (arrived_on)"
+    )
+    held = spark.table(table).select(*rows.columns)
+    if held.join(files, ["arrived_on", "file_id"], "left_semi").isEmpty():
+        rows.write.insertInto(table)
+        return
+    days = files.select("arrived_on").distinct()
+    kept = held.join(days, "arrived_on", "left_semi").join(files, "file_id", "left_anti")
+    renewed = checkpointed(kept.select(*rows.columns).union(rows))
+    renewed.write.insertInto(table, overwrite=True)
+    for row in days.join(renewed, "arrived_on", "left_anti").collect():
+        spark.sql(f"ALTER TABLE {quote(table)} DROP IF EXISTS PARTITION (arrived_on = DATE '{row['arrived_on']}')")

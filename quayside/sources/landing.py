@@ -2,9 +2,9 @@
 file_path, arrived_at, body).
 
 Files differ in header order, encoding marks and line ends, so each body is
-parsed on its own. Parsing runs in ``mapInPandas`` with the standard library's
-CSV reader, a small per-file helper; the records it yields are ordinary rows,
-so grouping, checking and loading them is Spark's work.
+parsed on its own by the standard library's CSV reader, a small per-file helper.
+Checks need one row per file, so only counts leave the parser; loading parses the
+accepted files and yields their records as ordinary rows.
 """
 
 from __future__ import annotations
@@ -12,8 +12,10 @@ from __future__ import annotations
 import csv
 import io
 import sys
+from itertools import islice
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,13 +37,7 @@ RECORD_SCHEMA = T.StructType(
     ]
 )
 
-HEADER_SCHEMA = T.StructType(
-    [
-        T.StructField("file_id", T.LongType(), False),
-        T.StructField("empty_body", T.BooleanType(), False),
-        T.StructField("header", T.ArrayType(T.StringType(), True), True),
-    ]
-)
+FILE_COLUMNS = ["file_id", "target_table", "file_path", "arrived_at"]
 
 BOM = "\ufeff"
 
@@ -85,18 +81,6 @@ def _records_batches(batches, chunk: int = 50_000):
                 yield pd.DataFrame({"file_id": file_id, "record_no": out_no, "fields": out_fields})
 
 
-def _header_batches(batches):
-    csv.field_size_limit(min(sys.maxsize, 2**31 - 1))
-    for pdf in batches:
-        ids, empty, headers = [], [], []
-        for file_id, body in zip(pdf["file_id"], pdf["body"]):
-            ids.append(file_id)
-            empty.append(not body)
-            first = next(iter_records(decode_body(body)), None) if body else None
-            headers.append(first)
-        yield pd.DataFrame({"file_id": ids, "empty_body": empty, "header": headers})
-
-
 def parse_records(landing: DataFrame) -> DataFrame:
     """One row per data record: (file_id, record_no from 1, fields as written).
 
@@ -106,9 +90,70 @@ def parse_records(landing: DataFrame) -> DataFrame:
     return landing.select("file_id", "body").mapInPandas(_records_batches, RECORD_SCHEMA)
 
 
-def parse_headers(landing: DataFrame) -> DataFrame:
-    """One row per file: whether the body is empty and its header names (NULL if none)."""
-    return landing.select("file_id", "body").mapInPandas(_header_batches, HEADER_SCHEMA)
+def describe_files(landing: DataFrame) -> DataFrame:
+    """One row per file: what it is, its header names (NULL if none) and how many records it has.
+
+    ``short_records`` and ``long_records`` have fewer or more fields than the
+    header. Only these numbers leave the parser, never the records.
+    """
+
+    def run(batches):
+        csv.field_size_limit(min(sys.maxsize, 2**31 - 1))
+        for batch in batches:
+            found = []
+            for body in batch.column("body").to_pylist():
+                parsed = iter_records(decode_body(body))
+                header = next(parsed, None)
+                width, counts = len(header or []), [0, 0, 0]
+                for record in parsed:
+                    counts[0] += 1
+                    counts[1] += len(record) < width
+                    counts[2] += len(record) > width
+                found.append((not body, header, *counts))
+            columns = list(zip(*found)) or [[]] * 5
+            types = [pa.bool_(), pa.list_(pa.string()), pa.int64(), pa.int64(), pa.int64()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(c) for c in FILE_COLUMNS] + [pa.array(c, t) for c, t in zip(columns, types)],
+                FILE_COLUMNS + ["empty_body", "header", "records", "short_records", "long_records"],
+            )
+
+    files = landing.select(*FILE_COLUMNS, "body")
+    known = ", ".join(f"{c} {files.schema[c].dataType.simpleString()}" for c in FILE_COLUMNS)
+    return files.mapInArrow(
+        run, f"{known}, empty_body boolean, header array<string>, records long, short_records long, long_records long"
+    )
+
+
+def parse_bound_records(landing: DataFrame) -> DataFrame:
+    """(target_table, arrived_at, file_id, record_no, fields) with fields in the order of the target's columns.
+
+    Fields bind by header name; columns that the header or a short record lacks are NULL.
+    """
+    columns_of = {s.table: list(s.columns) for s in MANIFEST}
+    given = ["target_table", "arrived_at", "file_id"]
+
+    def run(batches, chunk: int = 50_000):
+        csv.field_size_limit(min(sys.maxsize, 2**31 - 1))
+        for batch in batches:
+            for row in range(len(batch)):
+                parsed = iter_records(decode_body(batch.column("body")[row].as_py()))
+                header = next(parsed, None) or []
+                target = columns_of.get(batch.column("target_table")[row].as_py(), [])
+                places = [header.index(c) if c in header else len(header) for c in target]
+                first = 1
+                while records := list(islice(parsed, chunk)):
+                    fields = [[r[p] if p < len(r) else None for p in places] for r in records]
+                    same = pa.array([row] * len(records), pa.int64())
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(c).take(same) for c in given]
+                        + [pa.array(range(first, first + len(records)), pa.int64()), pa.array(fields, pa.list_(pa.string()))],
+                        [*given, "record_no", "fields"],
+                    )
+                    first += len(records)
+
+    files = landing.select(*given, "body")
+    known = ", ".join(f"{c} {files.schema[c].dataType.simpleString()}" for c in given)
+    return files.mapInArrow(run, f"{known}, record_no long, fields array<string>")
 
 
 def target_columns() -> Column:

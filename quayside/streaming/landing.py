@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.plans.landing import bound_records, file_checks
+from quayside.plans.landing import file_checks, load_files
+from quayside.session import checkpointed
 
 LANDING_SCHEMA = T.StructType(
     [
@@ -58,20 +59,18 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str, before_batch: in
 
 
 def ingest_landing_stream(
-    spark: SparkSession, source: str, output: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, database: str, output: str, checkpoint: str, files_per_batch: int = 1
 ):
-    """Load accepted, first-delivered files of the stream into ``output``.
-
-    ``output`` receives three Parquet datasets partitioned by micro-batch:
-    ``records`` (target_table, file_id, record_no, values), ``quarantine``
-    (rejected files with their reason) and ``seen_paths`` (every path taken,
-    loaded or not). A file whose path was seen in an earlier batch, or earlier
-    in the same batch (by arrived_at, then file_id), is skipped. Runs until the
-    source is drained and returns the finished query.
+    """Load accepted, first-delivered files of the stream into the staging tables of ``database``.
+
+    ``output`` receives two Parquet datasets partitioned by micro-batch:
+    ``quarantine`` (rejected files with their reason) and ``seen_paths`` (every
+    path taken, loaded or not). A file whose path was seen in an earlier batch, or
+    earlier in the same batch (by arrived_at, then file_id), is skipped. A replayed
+    batch replaces its own files' records. Runs until the source is drained and
+    returns the finished query.
     """
-    records_path, quarantine_path, seen_path = (
-        f"{output}/records", f"{output}/quarantine", f"{output}/seen_paths"
-    )
+    quarantine_path, seen_path = f"{output}/quarantine", f"{output}/seen_paths"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         seen = _read_or_empty(spark, seen_path, "file_path string", batch_id)
@@ -84,8 +83,8 @@ def ingest_landing_stream(
             .where(F.col("file_id") == F.col("first_id"))
             .drop("first_id")
         )
-        checks = file_checks(fresh)
-        _write_batch_partition(bound_records(fresh, checks), batch_id, records_path)
+        checks = checkpointed(file_checks(fresh))
+        load_files(batch.sparkSession, fresh, checks, database)
         _write_batch_partition(
             checks.where(F.col("status") != "ok").select(
                 "file_id", "file_path", "target_table", "reason"
@@ -106,12 +105,6 @@ def ingest_landing_stream(
     return query
 
 
-def ingested_records(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(f"{output}/records").select(
-        "target_table", "file_id", "record_no", "values"
-    )
-
-
 def monitor_arrivals(spark: SparkSession, source: str, output: str, checkpoint: str, files_per_batch: int = 1):
     """Count files, bytes and empty files per target table and clock hour of arrival, as they land.
 

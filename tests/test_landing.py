@@ -72,6 +72,23 @@ def test_batch_load_skips_redeliveries(spark, database):
     assert spark.table(f"{database}.stg_sellers").count() == 4
 
 
+def test_loading_a_file_again_replaces_its_records_only(spark, database):
+    # Made-up files: two arrive on one day, the third a day later.
+    def load(*files):
+        rows = [(i, "stg_sellers", f"s/{i}.csv", dt.datetime(2018, 1, day), body) for i, day, body in files]
+        landed = spark.createDataFrame(
+            rows, "file_id long, target_table string, file_path string, arrived_at timestamp_ntz, body binary"
+        )
+        landing.load_files(spark, landed, landing.file_checks(landed), database)
+        return sorted((r.file_id, r.record_no, r.seller_id) for r in spark.table(f"{database}.stg_sellers").collect())
+
+    first = load((1, 1, b"seller_id\na\nb\n"), (2, 1, b"seller_id\nc\n"), (3, 2, b"seller_id\nd\n"))
+    assert first == [(1, 1, "a"), (1, 2, "b"), (2, 1, "c"), (3, 1, "d")]
+    assert load((1, 1, b"seller_id\ne\n")) == [(1, 1, "e"), (2, 1, "c"), (3, 1, "d")]
+    assert load((3, 2, b"seller_id\n")) == [(1, 1, "e"), (2, 1, "c")]
+    assert load((1, 1, b"seller_id\nlong,record\n")) == [(1, 1, "e"), (2, 1, "c")]
+
+
 def test_merge_orders_one_at_a_time_equals_all_at_once(spark, database):
     def rec(file_id, arrived, no, oid, status):
         return (dt.datetime(2018, 1, arrived), file_id, no, oid, "c", status, None, None, None, None, None)

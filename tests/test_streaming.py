@@ -4,6 +4,8 @@ import os
 
 from pyspark.sql import functions as F
 
+from quayside.plans.landing import loaded_records
+from quayside.session import work_database
 from quayside.streaming import landing as streams
 
 
@@ -19,15 +21,16 @@ def test_restart_gives_exactly_once_rows(spark, sf001, scratch):
     src_a, src_b = os.path.join(scratch, "src_a"), os.path.join(scratch, "src_b")
     out_a, out_b = os.path.join(scratch, "out_a"), os.path.join(scratch, "out_b")
     ck_a, ck_b = os.path.join(scratch, "ck_a"), os.path.join(scratch, "ck_b")
+    db_a, db_b = work_database(spark, "ingest_a"), work_database(spark, "ingest_b")
     _write_groups(spark, landing, src_a, [ids[:half], ids[half:]])
-    streams.ingest_landing_stream(spark, src_a, out_a, ck_a)
+    streams.ingest_landing_stream(spark, src_a, db_a, out_a, ck_a)
     _write_groups(spark, landing, src_b, [ids[:half]])
-    streams.ingest_landing_stream(spark, src_b, out_b, ck_b)
+    streams.ingest_landing_stream(spark, src_b, db_b, out_b, ck_b)
     _write_groups(spark, landing, src_b, [ids[half:]])
-    streams.ingest_landing_stream(spark, src_b, out_b, ck_b)
-    streams.ingest_landing_stream(spark, src_b, out_b, ck_b)
+    streams.ingest_landing_stream(spark, src_b, db_b, out_b, ck_b)
+    streams.ingest_landing_stream(spark, src_b, db_b, out_b, ck_b)
     key = lambda r: (r.file_id, r.record_no, r.target_table, tuple(sorted(r["values"].items())))
-    a = sorted(map(key, streams.ingested_records(spark, out_a).collect()))
-    b = sorted(map(key, streams.ingested_records(spark, out_b).collect()))
+    a = sorted(map(key, loaded_records(spark, db_a).collect()))
+    b = sorted(map(key, loaded_records(spark, db_b).collect()))
     assert a == b and len(a) > 0
     assert len({(x[0], x[1]) for x in b}) == len(b)
