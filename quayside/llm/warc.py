@@ -77,7 +77,8 @@ def write_captures(pages: DataFrame, path: str, least_bytes: int = 1000) -> None
         "page_id", "url", html.alias("html"), F.sha1(html).alias("digest"), F.octet_length(html).alias("bytes")
     )
     captures = (
-        hashed.withColumn("copy", F.row_number().over(Window.partitionBy("page_id").orderBy("digest", "url")))
+        # The join below takes over the window's partitioning, so payloads are shuffled once.
+        hashed.withColumn("copy", F.row_number().over(Window.partitionBy("page_id", "digest").orderBy("url")))
         .join(find_revisits(hashed, least_bytes), ["page_id", "digest"], "left")
         .withColumn("capture", record_urn(F.col("page_id"), F.col("digest")))
         .withColumn("capture", F.when(F.col("copy") == 1, F.col("capture")).otherwise(record_urn("capture", "copy")))
