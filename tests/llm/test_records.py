@@ -67,6 +67,16 @@ def test_archives_round_trip_with_revisits(spark, scratch):
     assert {r.response.refers_to for r in captures if r.response.record_type == "revisit"} == {kept}
 
 
+def test_revisits_name_the_capture_with_their_payload_when_a_page_has_two(spark, scratch):
+    pages = [(9, "http://a.test/", "a" * 2000), (9, "http://a.test/", "b" * 2000), (1, "http://b.test/", "a" * 2000), (2, None, "b" * 2000)]
+    warc.write_captures(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch}/archive")
+    responses = [r.response for r in warc.assemble_captures(warc.read_records(spark, f"{scratch}/archive")).collect()]
+    kept = {r.record_id: r.payload_digest for r in responses if r.record_type == "response"}
+    revisits = [r for r in responses if r.record_type == "revisit"]
+    assert len(kept) == len(revisits) == 2
+    assert all(kept[r.refers_to] == r.payload_digest for r in revisits)
+
+
 def test_reader_takes_foreign_archives_and_links_in_either_direction(spark, scratch):
     def record(kind, name, block, *more):
         head = [f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:{name}>", *more, f"Content-Length: {len(block)}"]
