@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.geo import haversine_km
-from quayside.functions.nulls import normalize_nulls
 from quayside.functions.parsing import parse_timestamp, score_value
 from quayside.operators.ranking import global_running_total, scalar, top_k_per_group
 from quayside.plans.model import Model, customer_person_summary
@@ -495,11 +494,6 @@ def daily_orders_running_total(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def reviews_normalized(spark: SparkSession, folder: str) -> DataFrame:
-    """The reviews dataset with missing-value tokens as NULL; rows and order kept."""
-    return normalize_nulls(Model(spark, folder).raw("raw_order_reviews"))
-
-
 def delivery_region_clusters(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
     """Zip-prefix centroids grouped into k delivery regions by k-means on lat and lng.
 

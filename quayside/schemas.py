@@ -101,7 +101,6 @@ MANIFEST: tuple[DatasetSpec, ...] = (
 )
 
 SPECS_BY_TABLE = {s.table: s for s in MANIFEST}
-SPECS_BY_RAW = {s.raw_table: s for s in MANIFEST}
 RAW_TABLES = tuple(s.raw_table for s in MANIFEST)
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions.nulls import normalize_nulls
-from quayside.schemas import RAW_TABLES
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,7 +19,3 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_normalized(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A raw dataset with missing-value tokens turned into NULL."""
     return normalize_nulls(read_raw(spark, folder, name))
-
-
-def all_raw(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return {t: read_raw(spark, folder, t) for t in RAW_TABLES}
