@@ -28,7 +28,7 @@ PREFIXES = range(3, 9)
 CACHED_WORDS = 1 << 19
 LABELLED_ROWS = 20_000
 POSTERIOR_ROWS = 20_000
-VOTERS = 300
+SUPPORT = 10
 ROUNDS = 2
 CHANCE = 1.0
 
@@ -38,12 +38,52 @@ def word_patterns(word: str) -> list[str]:
     return [word, *[word[:n] + "*" for n in PREFIXES if n < len(word)]]
 
 
-def find_voters(documents: DataFrame, sample: DataFrame, voters: int = VOTERS) -> dict[str, float]:
-    """Words and word beginnings that occur in toxic documents of ``sample`` (doc_id, label) far beyond chance.
+def excess(toxic: np.ndarray, clean: np.ndarray, base: float) -> np.ndarray:
+    """Log-likelihood ratio of patterns found in so many toxic and clean texts; 0 unless most are toxic and more than usual."""
+    share = toxic / np.maximum(toxic + clean, 1)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        ratio = toxic * np.log(share / base) + np.where(clean > 0, clean * np.log((1 - share) / (1 - base)), 0.0)
+    return np.where(share > max(0.5, base), ratio, 0.0)
+
+
+def covering_voters(found: pa.Array, clean: np.ndarray, base: float, support: int) -> list[int]:
+    """Numbers of patterns that give every toxic text ``support`` voters, or all that speak for it.
+
+    ``found`` lists the patterns in each toxic text, ``clean`` counts the clean texts with
+    each pattern. The next voter is always the one with the largest log-likelihood ratio over
+    the toxic texts that still lack voters, so many texts alike don't crowd out the others.
+    """
+    patterns, lengths = found.flatten().to_numpy(zero_copy_only=False), found.value_lengths().to_numpy(zero_copy_only=False)
+    by_text = np.split(patterns, np.cumsum(lengths)[:-1])
+    order = np.argsort(patterns, kind="stable")
+    lacking = np.bincount(patterns, minlength=len(clean))
+    by_pattern = np.split(np.repeat(np.arange(len(found)), lengths)[order], np.cumsum(lacking)[:-1])
+    missing, free, chosen = np.full(len(found), support), np.ones(len(clean), dtype=bool), []
+    while (gain := excess(lacking, clean, base) * free).any():
+        best = int(gain.argmax())
+        chosen.append(best)
+        free[best] = False
+        texts = by_pattern[best]
+        missing[texts] -= 1
+        for text in texts[missing[texts] == 0]:
+            lacking[by_text[text]] -= 1
+    return chosen
+
+
+def distinct_texts(documents: DataFrame, sample: DataFrame) -> DataFrame:
+    """``(text, doc_id, label)``: each text of ``sample`` (doc_id, label) once, however often it was copied, with its highest label."""
+    # The sample has a bounded number of rows of two numbers.
+    rows = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    return stored(rows.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label")), "labelled_texts")
+
+
+def find_voters(texts: DataFrame, support: int = SUPPORT) -> dict[str, float]:
+    """Words and word beginnings that occur in toxic ``texts`` (text, label; no text twice) far beyond chance.
 
     A pattern's log-likelihood ratio must be one that chance alone would give about
     ``CHANCE`` of all patterns together. Of a word and its beginnings that occur in the same
-    documents, the shortest is kept. Returns each with its accuracy in the sample.
+    documents, the shortest is kept. Of these, as many become voters as it takes to give
+    each toxic text ``support`` of them. Returns each with its accuracy in the texts.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,14 +99,12 @@ def find_voters(documents: DataFrame, sample: DataFrame, voters: int = VOTERS) -
             "toxic": pa.array([toxic[p] for p in seen], pa.int64()),
         })
 
-    rows, positive = sample.agg(F.count(F.lit(1)), F.sum("label")).first()
+    rows, positive = texts.agg(F.count(F.lit(1)), F.sum("label")).first()
     if not positive or positive == rows:
         return {}
     base = positive / rows
-    # The sample has a bounded number of rows of two numbers.
     counts = stored(
-        documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "label")
-        .mapInArrow(run, "pattern string, n long, toxic long")
+        texts.mapInArrow(run, "pattern string, n long, toxic long")
         .groupBy("pattern").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")),
         "voter_counts",
     )
@@ -74,13 +112,18 @@ def find_voters(documents: DataFrame, sample: DataFrame, voters: int = VOTERS) -
     clean = F.col("n") - F.col("toxic")
     ratio = F.col("toxic") * F.log(share / base) + F.when(clean > 0, clean * F.log((1 - share) / (1 - base))).otherwise(0.0)
     needed = log(max(counts.count(), 1) / CHANCE)
-    best = (
+    strong = (
         counts.where((F.col("toxic") > 0) & (share > max(0.5, base))).withColumn("ratio", ratio).where(F.col("ratio") > needed)
         .withColumn("stem", F.substring("pattern", 1, PREFIXES[0]))
         .groupBy("stem", "n", "toxic", "ratio").agg(F.min_by("pattern", F.struct(F.length("pattern"), "pattern")).alias("pattern"))
-        .orderBy(F.desc("ratio"), "pattern").limit(voters)
+        .orderBy("pattern").collect()
     )
-    return {row["pattern"]: (row["toxic"] + 0.5) / (row["n"] + 1) for row in best.collect()}
+    if not strong:
+        return {}
+    toxic_texts = texts.where("label > 0").select(F.lit(0).alias("doc_id"), "text")
+    found = cast_votes(toxic_texts, [row["pattern"] for row in strong]).select("votes").toArrow().column("votes").combine_chunks()
+    chosen = covering_voters(found, np.array([row["n"] - row["toxic"] for row in strong]), base, support)
+    return {strong[i]["pattern"]: (strong[i]["toxic"] + 0.5) / (strong[i]["n"] + 1) for i in chosen}
 
 
 def cast_votes(documents: DataFrame, voters: list[str]) -> DataFrame:
@@ -192,12 +235,13 @@ def toxicity_scores(
     no voter marks. Without toxic labels every score is 0.
     """
     sample = stored(training_sample(labels, "toxic", folds, fold, labelled_rows), "toxic_sample")
-    voters = find_voters(documents, sample)
+    texts = distinct_texts(documents, sample)
+    voters = find_voters(texts)
     votes = cast_votes(documents, list(voters))
     if not voters:
         return votes.select("doc_id", F.lit(0.0).alias("score"))
     m = len(voters)
-    labelled = votes.join(F.broadcast(sample), "doc_id").select("votes", "label").toArrow()
+    labelled = votes.join(F.broadcast(texts.select("doc_id", "label")), "doc_id").select("votes", "label").toArrow()
     known, truth = vote_matrix(labelled.column("votes").combine_chunks(), m), labelled.column("label").to_numpy()
     model = LabelModel(truth.mean(), np.array(list(voters.values())), np.ones(m))
     model.calibrate(known, truth)

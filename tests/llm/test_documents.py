@@ -142,3 +142,15 @@ def test_classifiers_learn_what_labels_mark(spark, scorer, column):
     assert ranked_right(scores, flags) > 0.95
     assert scorer(docs, labels.limit(0), folds=5, fold=0).count() == len(texts) + 2
     assert scorer(docs.limit(0), labels, folds=5, fold=0).count() == 0
+
+
+def test_a_toxic_text_copied_often_hides_no_other_insult(spark):
+    """Made-up words stand for insults and for the ordinary words of the copied text."""
+    rnd = random.Random(7)
+    flags = [rnd.random() < 0.2 for _ in range(400)]
+    plain = ["".join(rnd.choices("abcdefgh", k=4)) for _ in range(50)]
+    texts = [" ".join(rnd.choices(plain, k=40) + rnd.choices(["snarkle", "vextor"], k=2 * flag)) for flag in flags]
+    copied = " ".join("".join(rnd.choices("ijklmnopqrst", k=5)) for _ in range(900))
+    docs, labels = labelled(spark, texts + [copied] * 200, "toxic", flags + [True] * 200)
+    scores = {r.doc_id: r.score for r in toxicity.toxicity_scores(docs, labels, folds=5, fold=0).collect()}
+    assert ranked_right(scores, flags) > 0.95
