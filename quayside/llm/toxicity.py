@@ -112,12 +112,10 @@ def find_voters(texts: DataFrame, support: int = SUPPORT) -> dict[str, float]:
     clean = F.col("n") - F.col("toxic")
     ratio = F.col("toxic") * F.log(share / base) + F.when(clean > 0, clean * F.log((1 - share) / (1 - base))).otherwise(0.0)
     needed = log(max(counts.count(), 1) / CHANCE)
-    strong = (
-        counts.where((F.col("toxic") > 0) & (share > max(0.5, base))).withColumn("ratio", ratio).where(F.col("ratio") > needed)
-        .withColumn("stem", F.substring("pattern", 1, PREFIXES[0]))
-        .groupBy("stem", "n", "toxic", "ratio").agg(F.min_by("pattern", F.struct(F.length("pattern"), "pattern")).alias("pattern"))
-        .orderBy("pattern").collect()
-    )
+    strong = counts.where((F.col("toxic") > 0) & (share > max(0.5, base))).where(ratio > needed).orderBy("pattern").collect()
+    # A beginning occurs wherever its words do, so equal counts mean the same texts.
+    count = {row["pattern"]: row["n"] for row in strong}
+    strong = [row for row in strong if row["n"] not in map(count.get, word_patterns(row["pattern"].rstrip("*"))[1:])]
     if not strong:
         return {}
     toxic_texts = texts.where("label > 0").select(F.lit(0).alias("doc_id"), "text")

@@ -154,3 +154,10 @@ def test_a_toxic_text_copied_often_hides_no_other_insult(spark):
     docs, labels = labelled(spark, texts + [copied] * 200, "toxic", flags + [True] * 200)
     scores = {r.doc_id: r.score for r in toxicity.toxicity_scores(docs, labels, folds=5, fold=0).collect()}
     assert ranked_right(scores, flags) > 0.95
+
+
+def test_words_found_equally_often_in_other_texts_are_both_voters(spark):
+    """Made-up words stand for insults; two begin alike and occur in 20 texts each."""
+    texts = [(f"{word} filler{i}", 1.0) for word in ("snarkle", "snabber") for i in range(20)] + [(f"plain {i}", 0.0) for i in range(200)]
+    voters = toxicity.find_voters(spark.createDataFrame(texts, "text string, label double"))
+    assert {"snar*", "snab*"} <= {voter[:4] + "*" for voter in voters}
