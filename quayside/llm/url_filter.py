@@ -12,10 +12,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.llm.storage import stored
 from quayside.operators.components import connected_components
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
+SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:"
 CANONICAL = r"""(?is)<link\s[^>]*\brel\s*=\s*["']?canonical\b[^>]*>"""
 REFRESH = r"""(?is)<meta\s[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*>"""
 
@@ -40,19 +42,44 @@ def alias_key(url: Column) -> Column:
     return F.concat(host, path)
 
 
+def page_key(url: Column) -> Column:
+    """The alias key with ``?`` and the query, which may name the page: a link of ``item?id=1`` says nothing of ``item?id=2``."""
+    return F.concat(alias_key(url), F.lit("?"), F.regexp_extract(url, r"(?s)^[^?#]*\?([^#]*)", 1))
+
+
+def resolved(target: Column, url: Column) -> Column:
+    """The full address of a link's ``target`` on the page ``url``, as browsers resolve it."""
+    origin = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0)
+    folder = F.concat(origin, F.coalesce(F.nullif(F.regexp_replace(url_path(url), r"[^/]*$", ""), F.lit("")), F.lit("/")))
+    full = (
+        F.when(target.rlike(SCHEME), target)
+        .when(target.startswith("//"), F.concat(F.regexp_extract(url, SCHEME, 0), target))
+        .when(target.startswith("/"), F.concat(origin, target))
+        .when(target.startswith("?"), F.concat(origin, url_path(url), target))
+        .when(target.startswith("#") | (target == ""), url)
+        .otherwise(F.concat(folder, target))
+    )
+    steps = F.reduce(
+        F.split(url_path(full), "/"), F.array().cast("array<string>"),
+        lambda kept, step: F.when(step == "..", F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1))))
+        .when(step == ".", kept).otherwise(F.array_append(kept, step)),
+    )
+    return F.concat(F.regexp_extract(full, r"(?s)^.*?://[^/?#]*", 0), F.array_join(steps, "/"), F.regexp_extract(full, r"(?s)[?#].*$", 0))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
-    """``(url, target)`` from the canonical links and immediate redirects that pages declare."""
+    """``(url, target)`` from the canonical links and immediate redirects that pages declare, as written there."""
     tags = [
         (CANONICAL, r"""(?is)\bhref\s*=\s*["']?([^"'\s>]+)""", "canonical"),
         (REFRESH, r"""(?is)\burl\s*=\s*["']?([^"'\s>]+)""", "http-equiv"),
     ]
     found = [
         pages.where(F.lower("html").contains(marker)).select(
-            "url", F.regexp_extract(F.regexp_extract("html", tag, 0), address, 1).alias("target")
+            "url", F.replace(F.regexp_extract(F.regexp_extract("html", tag, 0), address, 1), F.lit("&amp;"), F.lit("&")).alias("target")
         )
         for tag, address, marker in tags
     ]
-    return reduce(DataFrame.union, found).where(F.col("url").isNotNull() & F.col("target").contains("://"))
+    return reduce(DataFrame.union, found).where(F.col("url").isNotNull() & (F.col("target") != ""))
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -89,20 +116,23 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     links found in the pages. A url's own rule decides first, so an explicit allow
     is never overturned by an alias. A url without a rule is blocked if one of its
     aliases is, else allowed; so is a missing url. Repeated pages are judged alike.
+    Addresses that links tie to others are told apart by their query.
     """
     address = F.coalesce("url", F.lit(""))
     listed = pages.select("page_id", address.alias("url"))
     urls = listed.select("url").distinct().select(
         "url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"),
-        alias_key(F.col("url")).alias("node"),
+        alias_key(F.col("url")).alias("node"), page_key(F.col("url")).alias("page"),
     )
     judged = match_rules(urls, rules)
-    links = page_links(pages)
+    links = stored(page_links(pages), "page_links")
     if redirects is not None:
         links = links.union(redirects.select("url", "target"))
-    links = links.select(alias_key(F.col("url")).alias("node"), alias_key(F.col("target")).alias("target"))
-    groups = connected_components(links, "node", "target")
-    grouped = judged.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    links = links.withColumn("target", resolved(F.col("target"), F.col("url"))).where(F.col("target").rlike(SCHEME + "//"))
+    links = links.select(page_key(F.col("url")).alias("page"), page_key(F.col("target")).alias("target"))
+    groups = connected_components(links, "page", "target").withColumnRenamed("node", "page")
+    linked = groups.union(groups.select("component", "component")).distinct()
+    grouped = judged.join(linked, "page", "left").withColumn("component", F.coalesce("component", "node"))
     blocked = grouped.where((F.col("decision") == "block") & (F.col("node") != "")).select(
         "component", F.lit("block").alias("propagated")
     ).distinct()

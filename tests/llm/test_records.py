@@ -47,6 +47,20 @@ def test_block_follows_redirects_and_canonical_links_but_not_over_an_explicit_al
     assert url_filter.judge_pages(frame.limit(0), rules).count() == 0
 
 
+def test_block_follows_relative_links_and_tells_queries_apart(spark):
+    rules = spark.createDataFrame([("site.test", "/en/", "block")], "rule_host string, rule_path string, decision string")
+    link = '<link rel="canonical" href="{}">'.format
+    pages = [
+        (1, "http://site.test/en/page", ""), (2, "http://site.test/a/b", link("/en/page")), (3, "https://other.test/", link("//site.test/en/page")),
+        (4, "http://site.test/a/c?x", link("../en/./page#top")), (5, "http://shop.test/item?id=1", link("http://site.test/en/page")),
+        (6, "http://shop.test/item?id=2", ""), (7, "http://shop.test/item", ""), (8, "http://www.shop.test/item/?id=1", ""),
+        (9, "http://shop.test/self", link("#")), (10, "http://shop.test/go", link("/to?u=http://site.test/en/page")),
+        (11, "http://site.test", link("en/page")), (12, "http://shop.test/mail", link("mailto:a@site.test")),
+    ]
+    got = url_filter.judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()
+    assert sorted(r.page_id for r in got if r.verdict == "block") == [1, 2, 3, 4, 5, 8, 11]
+
+
 def test_archives_round_trip_with_revisits(spark, scratch):
     long_text = "payload é\r\n\r\nWARC/1.1\r\n" * 100
     pages = [(1, "http://a.test/1", long_text), (2, "http://a.test/2\nx", long_text), (3, None, long_text), (4, "http://b.test", "short"),
