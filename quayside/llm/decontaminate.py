@@ -8,6 +8,8 @@ band of diagonals are aligned with the passage; all others can't hold a copy.
 
 from __future__ import annotations
 
+from bisect import bisect, insort
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -75,6 +77,16 @@ def aligned(passage: np.ndarray, text: np.ndarray, low: int, high: int) -> tuple
     return int(edits[at]), at + low + len(passage)
 
 
+def apart(copies: list[tuple[int, int, int]], shared: int) -> list[tuple[int, int, int]]:
+    """Of ``(edits, start, end)`` copies of one passage, those with fewest edits that share at most ``shared`` characters."""
+    kept: list[tuple[int, int, int]] = []
+    for edits, start, end in sorted(copies):
+        at = bisect(kept, (start, end, edits))
+        if (at == 0 or kept[at - 1][1] - start <= shared) and (at == len(kept) or end - kept[at][0] <= shared):
+            kept.insert(at, (start, end, edits))
+    return kept
+
+
 class Passages:
     """An index of benchmark passages by q-gram."""
 
@@ -111,7 +123,7 @@ class Passages:
         return np.repeat(place, times), self.item[entry], self.place[entry]
 
     def matches(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, int, int]]:
-        """(text, passage, start, end, edits) of each text's closest copy of each passage within its edit budget."""
+        """(text, passage, start, end, edits) of every copy of each passage within its edit budget."""
         bodies = [comparable(text) for text in texts]
         starts = np.cumsum([0, *[len(body) + 1 for body in bodies]])
         codes = characters("\0".join(bodies))
@@ -123,24 +135,31 @@ class Passages:
         hits = pd.DataFrame({"text": np.tile(text, 2), "item": np.tile(item, 2), "band": np.concatenate([band, band - 1]), "within": np.tile(within, 2)})
         counts = hits.drop_duplicates().groupby(["text", "item", "band"]).size().reset_index(name="shared")
         likely = counts[counts["shared"].to_numpy() >= self.needed[counts["item"].to_numpy()]]
-        best: dict[tuple[int, int], tuple[int, int, int]] = {}
+        copies: dict[tuple[int, int], list[tuple[int, int, int]]] = defaultdict(list)
+        exact: dict[tuple[int, int], list[int]] = defaultdict(list)
         for t, i, b, _ in likely.sort_values("shared", ascending=False).itertuples(index=False, name=None):
-            if best.get((t, i), (1,))[0] == 0:
+            passage, body, budget = self.codes[i], codes[starts[t]:starts[t + 1] - 1], self.budget[i]
+            low, high = b * (2 * budget + 1), (b + 2) * (2 * budget + 1) - 1
+            # Whatever starts in this band overlaps an unedited copy that was found already.
+            known = exact[t, i]
+            at = bisect(known, high - len(passage) + budget)
+            if at < len(known) and known[at] < low + len(passage) - 2 * budget:
                 continue
-            passage, body = self.codes[i], codes[starts[t]:starts[t + 1] - 1]
-            low, high = b * (2 * self.budget[i] + 1), (b + 2) * (2 * self.budget[i] + 1) - 1
             edits, end = aligned(passage, body, int(low), int(high))
-            if edits > self.budget[i] or (t, i) in best and best[t, i][0] <= edits:
+            if edits > budget:
                 continue
             back = len(body) - end
             _, length = aligned(passage[::-1], body[::-1][back:back + len(passage) + edits], -edits, edits) if edits else (0, len(passage))
-            best[t, i] = (edits, end - length, end)
-        for (t, i), (edits, start, end) in best.items():
-            yield t, i, start, end, edits
+            copies[t, i].append((edits, end - length, end))
+            if edits == 0:
+                insort(known, end - length)
+        for (t, i), found in copies.items():
+            for start, end, edits in apart(found, self.budget[i]):
+                yield t, i, start, end, edits
 
 
 def contaminated(documents: DataFrame, benchmark: DataFrame, q: int = GRAM, edit_rate: float = EDIT_RATE) -> DataFrame:
-    """``(doc_id, item_id, start, end, edits)``: the benchmark passages that documents (doc_id, text) contain.
+    """``(doc_id, item_id, start, end, edits)``: every copy of a benchmark passage in documents (doc_id, text).
 
     A passage counts as contained if at most ``edit_rate`` of its characters are
     changed, added or missing, letter case and kinds of white space aside.

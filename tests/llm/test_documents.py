@@ -117,6 +117,18 @@ def test_edited_benchmark_passages_are_found_and_other_texts_left(spark):
     assert decontaminate.contaminated(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_every_copy_of_a_passage_in_a_document_is_found():
+    rnd = random.Random(9)
+    passage = "".join(rnd.choices("abcdefghijklmnopqrst", k=200))
+    edited = passage[:90] + "X" + passage[91:]
+    text = f"{passage}{passage} between {edited} and {passage} end"
+    found = decontaminate.Passages([5], [passage]).matches([text, "x", passage])
+    want = [(0, 0, 0, 200, 0), (0, 0, 200, 400, 0), (0, 0, 409, 609, 1), (0, 0, 614, 814, 0), (2, 0, 0, 200, 0)]
+    assert sorted(found) == want
+    repeated = decontaminate.Passages([5], ["ab" * 50]).matches(["ab" * 5000])
+    assert [start for _, _, start, _, _ in repeated][-1] >= 9800
+
+
 def labelled(spark, texts, column, flags):
     labels = [(i, int(flag)) for i, flag in enumerate(flags)] + [(None, 1), (3, None)]
     return documents(spark, [*texts, None, ""]), spark.createDataFrame(labels, f"doc_id long, {column} int")
