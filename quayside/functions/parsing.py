@@ -11,8 +11,9 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TIMESTAMP_STANDARD = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-TIMESTAMP_ALTERNATIVE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# ``\z`` ends the text; ``$`` would also match before a final line break.
+TIMESTAMP_STANDARD = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+TIMESTAMP_ALTERNATIVE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
 DIGITS_PATTERN = r"^[0-9]+$"
 
@@ -74,7 +75,7 @@ def parse_decimal_number(c: Column) -> Column:
 def zip5(c: Column) -> Column:
     """Canonical five-digit zip prefix: one to five digits after trimming, zero padded."""
     t = F.trim(c)
-    return F.when(t.rlike(r"^[0-9]{1,5}$"), F.lpad(t, 5, "0"))
+    return F.when(t.rlike(r"^[0-9]{1,5}\z"), F.lpad(t, 5, "0"))
 
 
 def _accent_table() -> tuple[str, str]:

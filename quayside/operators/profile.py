@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from quayside.functions.nulls import NULL_TOKENS, normalize_nulls
 
-INTEGER = r"^[+-]?[0-9]+$"
-DECIMAL = r"^[+-]?([0-9]+\.[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER = r"^[+-]?[0-9]+\z"
+DECIMAL = r"^[+-]?([0-9]+\.[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 BOOLEAN_WORDS = ("True", "TRUE", "true", "False", "FALSE", "false")
 
 TYPE_INTEGER, TYPE_FLOAT, TYPE_BOOLEAN, TYPE_STRING = "integer", "float", "boolean", "string"

@@ -137,8 +137,8 @@ def timestamp_validity(df: DataFrame, table_name: str, columns: list[str]) -> Da
     )
 
 
-PLAIN_MONEY = r"^-?[0-9]+(\.[0-9]+)?$"
-COMMA_MONEY = r"^-?[0-9]+(,[0-9]+)?$"
+PLAIN_MONEY = r"^-?[0-9]+(\.[0-9]+)?\z"
+COMMA_MONEY = r"^-?[0-9]+(,[0-9]+)?\z"
 
 
 def money_form(c: Column) -> Column:

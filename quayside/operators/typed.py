@@ -47,7 +47,8 @@ def greatest_row_per_key(df: DataFrame, key: str, rank_first=()) -> DataFrame:
         .groupBy(F.col(key).alias("__key"))
         .agg(F.max(F.struct(*fields)).alias("__best"))
     )
-    return picked.select(*[F.col(f"__best.c{i}").alias(c) for i, c in enumerate(cols)])
+    # The grouping column itself tells Spark that keys are unique, so that it can drop unused joins.
+    return picked.select(*[F.col("__key" if c == key else f"__best.c{i}").alias(c) for i, c in enumerate(cols)])
 
 
 def typed_orders(raw_orders: DataFrame) -> DataFrame:

@@ -419,44 +419,29 @@ def monthly_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def seller_customer_distance(spark: SparkSession, folder: str) -> DataFrame:
-    """Great-circle km between seller and customer zip centroids for each order line."""
-    m = Model(spark, folder)
-    cent = m.centroids.where(F.col("lat").isNotNull() & F.col("lng").isNotNull()).select(
-        "zip5", "lat", "lng"
-    )
-    cust = m.customers.select("customer_id", F.col("zip5").alias("customer_zip5"))
-    sell = m.sellers.select("seller_id", F.col("zip5").alias("seller_zip5"))
-    lines = (
+def located_sellers(m: Model) -> DataFrame:
+    """``(seller_id, seller_zip5, s_lat, s_lng)`` for every seller whose zip prefix has a centroid."""
+    places = m.located_zips.toDF("seller_zip5", "s_lat", "s_lng")
+    return m.sellers.select("seller_id", F.col("zip5").alias("seller_zip5")).join(places, "seller_zip5")
+
+
+def located_lines(m: Model) -> DataFrame:
+    """Lines of known orders whose seller and customer can both be placed, with ``distance_km`` between them."""
+    places = m.located_zips.toDF("customer_zip5", "c_lat", "c_lng")
+    customers = m.customers.select("customer_id", F.col("zip5").alias("customer_zip5"))
+    return (
         m.items.join(m.orders.select("order_id", "customer_id"), "order_id")
-        .join(cust, "customer_id")
-        .join(sell, "seller_id")
-        .join(
-            cent.select(
-                F.col("zip5").alias("customer_zip5"),
-                F.col("lat").alias("c_lat"),
-                F.col("lng").alias("c_lng"),
-            ),
-            "customer_zip5",
-        )
-        .join(
-            cent.select(
-                F.col("zip5").alias("seller_zip5"),
-                F.col("lat").alias("s_lat"),
-                F.col("lng").alias("s_lng"),
-            ),
-            "seller_zip5",
-        )
+        .join(customers, "customer_id")
+        .join(places, "customer_zip5")
+        .join(located_sellers(m), "seller_id")
+        .withColumn("distance_km", haversine_km(F.col("s_lat"), F.col("s_lng"), F.col("c_lat"), F.col("c_lng")))
     )
-    return lines.select(
-        "order_id",
-        "order_item_id",
-        "seller_id",
-        "customer_zip5",
-        "seller_zip5",
-        haversine_km(F.col("s_lat"), F.col("s_lng"), F.col("c_lat"), F.col("c_lng")).alias(
-            "distance_km"
-        ),
+
+
+def seller_customer_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Great-circle km between seller and customer zip centroids for each order line."""
+    return located_lines(Model(spark, folder)).select(
+        "order_id", "order_item_id", "seller_id", "customer_zip5", "seller_zip5", "distance_km"
     )
 
 

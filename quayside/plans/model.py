@@ -161,6 +161,11 @@ class Model:
             )
         )
 
+    @property
+    def located_zips(self) -> DataFrame:
+        """``(zip5, lat, lng)`` of every zip prefix with a centroid."""
+        return self.centroids.where("lat is not null and lng is not null").select("zip5", "lat", "lng")
+
 
 def _model(spark, folder) -> Model:
     return Model(spark, folder)

@@ -5,11 +5,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.functions.parsing import strip_accents
+from quayside.functions.parsing import parse_timestamp, strip_accents, timestamp_form, zip5
 from quayside.operators import classifier
 from quayside.operators.components import connected_components
 from quayside.operators.kmeans import kmeans
-from quayside.operators.profile import canonical_double_text
+from quayside.operators.profile import canonical_double_text, infer_types, schema_profile
+from quayside.operators.quality import money_form
 from quayside.plans import analytics, staging
 from quayside.plans.landing import file_checks
 from quayside.schemas import MANIFEST
@@ -25,6 +26,29 @@ def test_components_of_a_long_chain_end_in_one(spark):
     assert {r.node: r.component for r in found} == dict.fromkeys(range(1, 301), 0)
 
 
+@pytest.mark.parametrize("parser, text, want", [
+    (lambda c: parse_timestamp(c).cast("string"), "2018-01-02 03:04:05", "2018-01-02 03:04:05"), (timestamp_form, "2018-01-02T03:04:05", "alternative"),
+    (zip5, "1234", "01234"), (money_form, "12.50", "plain"), (money_form, "12,50", "comma"),
+])
+def test_a_final_line_break_is_part_of_a_cell(spark, parser, text, want):
+    read = [r[0] for r in spark.createDataFrame([(text,), (text + "\n",)], "c string").select(parser(F.col("c"))).collect()]
+    assert read[0] == want and read[1] in (None, "invalid", "other")
+
+
+def test_types_and_counts_of_a_profile(spark):
+    rows = [("7", "1.5", "True", "7", "NA", "7"), ("-8", "2", "false", "7\n", "nan", None), ("+9", ".3e5", "TRUE", "7", "", "8")]
+    df = spark.createDataFrame(rows, "i string, f string, b string, broken string, missing string, gap string")
+    types = ["integer", "float", "boolean", "string", "float", "float"]
+    assert [r.inferred_type for r in infer_types(df, "t").orderBy("position").collect()] == types
+    profile = schema_profile(df, "t").orderBy("position").collect()
+    assert [(r.row_count, r.column_name, r.non_null, r.dtype) for r in profile] == list(zip([3] * 6, df.columns, [3, 3, 3, 3, 0, 2], types))
+
+
+def test_a_report_reads_only_the_tables_it_needs(spark, sf001):
+    plan = analytics.seller_revenue(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1
+
+
 def test_replaced_partitioned_tables_keep_their_rows(spark, database):
     for n in (3, 5):
         rows = spark.range(20).withColumn("part", F.concat(F.lit("p/"), (F.col("id") % n).cast("string")))
