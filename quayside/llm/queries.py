@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import decontaminate, nearest, packing, quality, sharding, simhash, token_counts, toxicity, url_filter, warc
+from quayside.llm import decontaminate, minhash, nearest, packing, quality, sharding, simhash, token_counts, toxicity, url_filter, warc
 from quayside.llm.labelled import is_held_out
 from quayside.llm.storage import stored, table
 from quayside.session import work_folder
@@ -131,3 +131,8 @@ def found_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Find the 20 nearest embeddings of every twentieth one."""
     return nearest.nearest_vectors(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every document the group of documents that share at least 80% of their word pairs with one of it."""
+    return minhash.near_duplicates(table(spark, folder, "documents"), shingle=2, percent=80)
