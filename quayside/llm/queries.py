@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import decontaminate, minhash, nearest, packing, quality, sharding, simhash, token_counts, toxicity, url_filter, warc
+from quayside.llm import (
+    decontaminate, hard_negatives, minhash, nearest, packing, prefix_tree, quality, sharding, simhash, token_counts, toxicity, url_filter, warc,
+)
 from quayside.llm.labelled import is_held_out
 from quayside.llm.storage import stored, table
 from quayside.session import work_folder
@@ -136,3 +138,30 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Give every document the group of documents that share at least 80% of their word pairs with one of it."""
     return minhash.near_duplicates(table(spark, folder, "documents"), shingle=2, percent=80)
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth embedding and its five nearest of the same label, the hardest embeddings of other labels.
+
+    Components are scaled to whole numbers, so that scores are exact. Every seventh row first gets the next label,
+    as a share of wrong labels that mining has to live with.
+    """
+    embeddings = table(spark, folder, "embeddings").select(
+        "vec_id", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label"),
+        F.transform(F.col("embedding").cast("array<double>"), whole_number).alias("embedding"),
+    )
+    return hard_negatives.hard_negatives(embeddings, F.col("vec_id") % 50 == 0)
+
+
+def whole_number(component: Column) -> Column:
+    """256 times the component, rounded down; what isn't finite stays so."""
+    finite = F.abs(component) < float("inf")
+    return F.when(finite, F.floor(component * 256).cast("double")).otherwise(component)
+
+
+def conversation_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """The tree of shared beginnings, once up to eight first turns of each conversation come from the first of its group of five."""
+    conv_id = F.col("conv_id")
+    return prefix_tree.prefix_tree(
+        table(spark, folder, "conversations"), source=conv_id - conv_id % 5, head=F.crc32(conv_id.cast("string")) % 9, longest_head=8
+    )
