@@ -9,7 +9,8 @@ band meet in a bucket.
 A bucket of n texts is searched as a star: one text, the hub, is compared with the
 others. That is n - 1 pairs instead of n * n / 2, and enough wherever it ties
 the bucket together. Where it doesn't, the hub leaves and others take its place until
-what is left in the bucket is one component, so no pair that a bucket holds is lost.
+what is left in the bucket is one component, so no pair that a bucket holds is lost. Small
+sketches rule out most of these later pairs before they are formed.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.storage import stored
@@ -28,6 +29,8 @@ from quayside.operators.ranking import top_k_per_group
 
 #: A pair with overlap 0.8 shares no bucket with a chance of 5 in 10 million.
 BANDS, BAND_BINS = 48, 6
+#: Length of the parity sketches, in 64-bit words.
+SKETCH_WORDS = 8
 #: Texts that are sent to every task by id (about 40 MB) rather than shuffling all documents.
 MOST_SENT_IDS = 1 << 20
 
@@ -117,8 +120,19 @@ def signatures(documents: DataFrame, shingle: int = 2) -> DataFrame:
     return rows.mapInArrow(run, f"doc_id {id_type}, text_key long, low long, high long, n_shingles long, buckets array<long>")
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each of ``SKETCH_WORDS`` * 64 bits, whether an odd number of shingles hash to it.
+
+    The sketches of two sets differ in at most as many bits as the sets differ in shingles,
+    since what they share cancels out.
+    """
+    bits = SKETCH_WORDS * 64
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def full_sets(documents: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
-    """``(node, n, shingles)``: the whole shingle set of each of ``wanted`` (node, doc_id, text_key).
+    """``(node, n, shingles, sketch)``: the whole shingle set of each of ``wanted`` (node, doc_id, text_key).
 
     Shingles are 32-bit hashes here: enough to count what two texts share.
     """
@@ -129,46 +143,32 @@ def full_sets(documents: DataFrame, wanted: DataFrame, shingle: int) -> DataFram
                 sets = [shingle_set(text.as_py(), shingle) for text in part.column("text")]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("node"), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array([s.astype(np.uint32).view(np.int32) for s in sets], pa.list_(pa.int32()))],
-                    ["node", "n", "shingles"],
+                     pa.array([s.astype(np.uint32).view(np.int32) for s in sets], pa.list_(pa.int32())),
+                     pa.array([parity_sketch(s) for s in sets], pa.list_(pa.int64()))],
+                    ["node", "n", "shingles", "sketch"],
                 )
 
     wanted = wanted.toDF("node", "id", "key")
     sent = F.broadcast(wanted) if wanted.count() <= MOST_SENT_IDS else wanted
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("key"))
     found = documents.select("doc_id", "text").join(sent, same).select("node", "text")
-    return found.mapInArrow(run, "node long, n long, shingles array<int>").dropDuplicates(["node"])
+    return found.mapInArrow(run, "node long, n long, shingles array<int>, sketch array<long>").dropDuplicates(["node"])
 
 
-def measured(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``pairs`` (a, b) with both set sizes, the number of ``shared`` shingles and whether they are ``linked``."""
-    left, right = sets.toDF("a", "n_a", "in_a"), sets.toDF("b", "n_b", "in_b")
-    return (
-        pairs.join(left, "a").join(right, "b")
-        .select("a", "b", "n_a", "n_b", F.size(F.array_intersect("in_a", "in_b")).alias("shared"))
-        .withColumn("linked", F.col("shared") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent)
+def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` (a, b) with whether their sets have at least ``percent`` of their union in common."""
+    left, right = (sets.select("node", "n", "shingles").toDF(side, f"n_{side}", f"in_{side}") for side in "ab")
+    shared = F.size(F.array_intersect("in_a", "in_b"))
+    return pairs.join(left, "a").join(right, "b").select(
+        "a", "b", (shared * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent).alias("linked")
     )
 
 
-def with_distances(rows: DataFrame, hubs: DataFrame, compared: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add what tells distant texts of a bucket apart without comparing them.
-
-    ``n`` is a text's number of shingles, ``alone`` how many of them no other text here has, and
-    ``lacks`` how many of its bucket's first hub it has not. Two texts of a bucket differ in
-    at least the ``alone`` of both and the difference of their ``lacks``.
-    """
-    here = rows.select("node").union(hubs.select("hub")).distinct()
-    alone = (
-        sets.join(here, "node").select("node", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"), F.min("node").alias("node")).where("texts = 1")
-        .groupBy("node").agg(F.count(F.lit(1)).alias("alone"))
-    )
-    to_hub = compared.select(F.col("a").alias("node"), F.col("b").alias("hub"), F.col("n_a").alias("n"), (F.col("n_b") - F.col("shared")).alias("lacks")).union(
-        compared.select("b", "a", "n_b", F.col("n_a") - F.col("shared"))
-    )
-    return rows.join(hubs, "bucket").join(to_hub, ["node", "hub"]).join(alone, "node", "left").select(
-        "bucket", "node", "component", "n", F.coalesce("alone", F.lit(0)).alias("alone"), "lacks"
-    )
+def may_link(one: str, other: str, percent: int) -> Column:
+    """Whether two rows with ``n`` and the words of their sketches can be linked; True for every pair that is."""
+    size = F.col(f"{one}.n") + F.col(f"{other}.n")
+    apart = sum(F.bit_count(F.col(f"{one}.sketch{i}").bitwiseXOR(F.col(f"{other}.sketch{i}"))) for i in range(SKETCH_WORDS))
+    return (size - apart) * 100 >= (size + apart) * percent
 
 
 def torn(rows: DataFrame) -> DataFrame:
@@ -193,37 +193,34 @@ def linked_texts(documents: DataFrame, nodes: DataFrame, shingle: int, percent:
         rows.join(crowds, "node").groupBy("bucket").agg(F.max_by("node", F.struct("met", "node")).alias("hub")), "hubs"
     )
 
-    def pair(one: str, other: str) -> list:
+    def pair(one: str, other: str) -> list[Column]:
         return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
 
-    compared = stored(measured(rows.join(hubs, "bucket").where("node != hub").select(*pair("node", "hub")).distinct(), sets, percent), "stars")
-    links = compared.where("linked").select("a", "b")
+    compared = stored(linked(rows.join(hubs, "bucket").where("node != hub").select(*pair("node", "hub")).distinct(), sets, percent), "stars")
+    links = compared.where("linked")
     labels = connected_components(links, "a", "b")
 
     def labelled(rows: DataFrame) -> DataFrame:
         return rows.drop("component").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
-    rest = rows.join(hubs, "bucket").where("node != hub").select("bucket", "node")
-    rest = stored(torn(labelled(rest)).select("bucket", "node", "component"), "torn_buckets")
-    if rest.isEmpty():
-        return labels
-    rest = stored(with_distances(rest, hubs.join(rest.select("bucket").distinct(), "bucket"), compared, sets), "torn_buckets")
-    compared, count = compared.select("a", "b"), 8
+    # What the torn buckets of one hub hold is searched together, so that no pair is met in several of them.
+    rest = torn(labelled(rows.join(hubs, "bucket").where("node != hub"))).select(F.col("hub").alias("bucket"), "node", "component").distinct()
+    sketches = sets.select("node", "n", *[F.col("sketch")[i].alias(f"sketch{i}") for i in range(SKETCH_WORDS)])
+    rest = stored(rest.join(sketches, "node"), "torn_buckets")
+    count = 64
     while not rest.isEmpty():
         # Components with few texts tend to have large labels; theirs are compared with all others first.
         chosen = stored(top_k_per_group(rest, ["bucket"], [F.desc("component"), F.col("node")], count).drop("rank"), "hubs")
-        one, other = rest.alias("one"), chosen.alias("other")
-        size = F.col("one.n") + F.col("other.n")
-        apart = F.col("one.alone") + F.col("other.alone") + F.abs(F.col("one.lacks") - F.col("other.lacks"))
-        maybe = one.join(other, (F.col("one.bucket") == F.col("other.bucket")) & (F.col("one.component") != F.col("other.component"))
-                         & ((size - apart) * 100 >= (size + apart) * percent))
+        apart = (F.col("one.bucket") == F.col("other.bucket")) & (F.col("one.component") != F.col("other.component"))
+        maybe = rest.alias("one").join(chosen.alias("other"), apart & may_link("one", "other", percent))
         pairs = maybe.select(*pair("one.node", "other.node")).distinct().join(compared, ["a", "b"], "left_anti")
-        found = stored(measured(pairs, sets, percent), "stars")
-        compared, links = compared.union(found.select("a", "b")), links.union(found.where("linked").select("a", "b"))
+        found = stored(linked(pairs, sets, percent), "stars")
+        compared = compared.union(found)
         if not found.where("linked").isEmpty():
+            links = links.union(found.where("linked"))
             labels = connected_components(links, "a", "b")
         rest = stored(torn(labelled(rest.join(chosen.select("bucket", "node"), ["bucket", "node"], "left_anti"))), "torn_buckets")
-        count *= 8
+        count *= 64
     return labels
 
 

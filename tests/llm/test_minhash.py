@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+
 from quayside.llm import minhash
 
 COLUMNS = "doc_id long, text string, node string, bucket int"
@@ -73,3 +75,13 @@ def test_few_bins_agree_as_often_as_sets_overlap():
         agree.append((signer.bins_of(union[:8]) == signer.bins_of(union[union != union[3]])).mean())
     # The sets share 7 of 10 shingles.
     assert abs(sum(agree) / len(agree) - 0.7) < 0.03
+
+
+def test_sketches_never_differ_more_than_their_sets():
+    rng = random.Random(6)
+    for size in (1, 20, 300, 5000):
+        words = [str(rng.random()) for _ in range(size)]
+        one, other = (minhash.shingle_set(" ".join(edited(rng, words, share))) for share in (0, 0.1))
+        apart = int(np.bitwise_count((minhash.parity_sketch(one) ^ minhash.parity_sketch(other)).view(np.uint64)).sum())
+        assert apart <= len(np.setxor1d(one, other))
+        assert size != 300 or apart > 0.7 * len(np.setxor1d(one, other))
