@@ -1,14 +1,22 @@
 """SimHash near-duplicates: fingerprints within a few bits, found with vantage-point trees.
 
 A tree node deals its fingerprints into rings by their Hamming distance to a
-vantage point. By the triangle inequality two fingerprints within ``radius`` bits
-lie at most ``radius`` rings apart, so each one also visits the rings across that
-boundary. The cluster splits nodes until all are small; each leaf is then
-searched exactly, with the same pruning in memory.
+vantage point. By the triangle inequality two fingerprints lie no more rings apart than
+they differ in bits.
+
+Two fingerprints within ``radius`` bits agree fully on at least one of ``radius`` + 1
+disjoint parts. There is a tree for each part that measures distances on that part alone, so
+such a pair always falls into the same ring and no fingerprint is copied: its rows don't grow
+with the table. A node whose fingerprints all agree on the part can't be split that way. It is
+split by distances on all bits, and each fingerprint then also visits the rings up to ``radius``
+away. Leaves are searched exactly, with the same pruning in memory.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -86,23 +94,45 @@ def search(queries: np.ndarray, members: np.ndarray, radius: int, level: int = 0
     return found
 
 
-def near_pairs(prints: DataFrame, radius: int, leaf_rows: int = LEAF_ROWS) -> DataFrame:
-    """All pairs ``(a, b)``, a < b, of distinct values of ``fingerprint`` at most ``radius`` bits apart.
+def part_leaves(prints: DataFrame, radius: int, leaf_rows: int) -> tuple[list[DataFrame], DataFrame]:
+    """Leaves ``(node, fingerprint)`` of the trees over the parts, and the rows of nodes that they can't split.
+
+    Together they hold ``radius`` + 1 rows for every fingerprint, however many there are.
+    """
+    bounds = [64 * i // (radius + 1) for i in range(radius + 2)]
+    masks = F.array(*[F.lit(signed((1 << high) - (1 << low))) for low, high in pairwise(bounds)])
+    rows = prints.select("fingerprint", F.posexplode(masks).alias("node", "mask")).select(F.col("node").cast("long"), "mask", "fingerprint")
+    leaves, stuck, level = [], [], 0
+    while True:
+        rows = stored(rows, "fingerprint_nodes")
+        part = F.col("fingerprint").bitwiseAND(F.col("mask"))
+        large = rows.groupBy("node").agg(F.count(F.lit(1)).alias("n"), (F.min(part) == F.max(part)).alias("same")).where(F.col("n") > leaf_rows)
+        large = stored(large.select("node", "same"), "large_nodes")
+        leaves.append(rows.join(large, "node", "left_anti").select("node", "fingerprint"))
+        stuck.append(rows.join(large.where("same"), "node", "left_semi").select("node", "fingerprint"))
+        if large.where("not same").isEmpty():
+            return leaves, reduce(DataFrame.union, stuck)
+        ring = F.bit_count(part.bitwiseXOR(F.lit(signed(vantage_point(level)))).bitwiseAND(F.col("mask")))
+        rows = rows.join(large.where("not same"), "node", "left_semi").select(F.xxhash64("node", ring).alias("node"), "mask", "fingerprint")
+        level += 1
+
+
+def ring_leaves(rows: DataFrame, radius: int, leaf_rows: int) -> list[DataFrame]:
+    """Leaves ``(node, fingerprint, parity)`` of trees over all bits that start from nodes ``(node, fingerprint)``.
 
-    Rows are (node, fingerprint, parity): members of a node have parity NULL,
-    visitors from a neighbouring ring carry the parity of the distance that they
-    can have to its members, which halves the rings left to visit further down.
+    Members of a node have parity NULL; visitors from a neighbouring ring carry the parity
+    of the distance that they can have to its members, which halves the rings left to visit
+    further down.
     """
     steps = list(range(1, radius + 1))
-    rows = prints.select(F.lit(0).cast("long").alias("node"), "fingerprint", F.lit(None).cast("int").alias("parity"))
+    rows = rows.select("node", "fingerprint", F.lit(None).cast("int").alias("parity"))
     leaves, level = [], 0
     while True:
         rows = stored(rows, "fingerprint_nodes")
         sizes = rows.groupBy("node").count()
         large = sizes.where(F.col("count") > leaf_rows).select("node")
         if large.isEmpty():
-            leaves.append(rows)
-            break
+            return [*leaves, rows]
         leaves.append(rows.join(large, "node", "left_anti"))
         ring = F.bit_count(F.col("fingerprint").bitwiseXOR(F.lit(signed(vantage_point(level)))))
 
@@ -119,6 +149,17 @@ def near_pairs(prints: DataFrame, radius: int, leaf_rows: int = LEAF_ROWS) -> Da
         )
         level += 1
 
+
+def near_pairs(prints: DataFrame, radius: int, leaf_rows: int = LEAF_ROWS) -> DataFrame:
+    """All pairs ``(a, b)``, a < b, of distinct values of ``fingerprint`` at most ``radius`` bits apart."""
+    if prints.count() <= leaf_rows:
+        leaves = [prints.select(F.lit(0).cast("long").alias("node"), "fingerprint", F.lit(None).cast("int").alias("parity"))]
+    else:
+        found, stuck = part_leaves(prints, radius, leaf_rows)
+        leaves = [leaf.withColumn("parity", F.lit(None).cast("int")) for leaf in found]
+        if not stuck.isEmpty():
+            leaves += ring_leaves(stuck, radius, leaf_rows)
+
     def pairs(node: pa.Table) -> pa.Table:
         values = node.column("fingerprint").to_numpy().view(np.uint64)
         member = node.column("parity").is_null().to_numpy()
@@ -126,10 +167,7 @@ def near_pairs(prints: DataFrame, radius: int, leaf_rows: int = LEAF_ROWS) -> Da
         found = np.unique(np.sort(found[found[:, 0] != found[:, 1]], axis=1), axis=0)
         return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
-    nodes = leaves[0]
-    for leaf in leaves[1:]:
-        nodes = nodes.union(leaf)
-    return nodes.groupBy("node").applyInArrow(pairs, "a long, b long").distinct()
+    return reduce(DataFrame.union, leaves).groupBy("node").applyInArrow(pairs, "a long, b long").distinct()
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
@@ -141,7 +179,7 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, radius: int = 2) ->
     empty result.
     """
     prints = stored(fingerprints(documents, shingle), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct_fingerprints")
     groups = connected_components(near_pairs(distinct, radius), "a", "b").withColumnRenamed("node", "fingerprint")
     labelled = distinct.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     smallest = labelled.groupBy("component").agg(F.min("first").alias("component_id"))

@@ -95,6 +95,23 @@ def test_near_pairs_equal_all_pairs_whatever_the_leaf_size(spark):
         assert {tuple(r) for r in simhash.near_pairs(prints, 2, leaf_rows).collect()} == want
 
 
+def test_pairs_are_found_where_many_fingerprints_agree_on_a_part(spark):
+    rnd = random.Random(8)
+    values = [rnd.getrandbits(42) << 22 | 5 for _ in range(150)]
+    values = sorted({simhash.signed(v ^ (1 << rnd.randrange(64)) if n else v) for v in values for n in range(3)})
+    want = {(a, b) for i, a in enumerate(values) for b in values[i + 1:] if ((a ^ b) % 2**64).bit_count() <= 2}
+    prints = spark.createDataFrame([(v,) for v in values], "fingerprint long")
+    assert {tuple(r) for r in simhash.near_pairs(prints, 2, 60).collect()} == want
+
+
+def test_rows_per_fingerprint_do_not_grow_with_their_number(spark):
+    rnd = random.Random(8)
+    prints = spark.createDataFrame([(simhash.signed(rnd.getrandbits(64)),) for _ in range(20_000)], "fingerprint long")
+    leaves, stuck = simhash.part_leaves(prints, 2, 20)
+    assert sum(leaf.count() for leaf in leaves) + stuck.count() == 60_000
+    assert stuck.count() == 0
+
+
 def test_edited_benchmark_passages_are_found_and_other_texts_left(spark):
     rnd = random.Random(5)
     letters = "abcdefghij klmno pqrst"
