@@ -44,7 +44,8 @@ def _share(part: Column, total) -> Column:
     return part.cast("double") / F.lit(float(total))
 
 
-def _delivered_orders(m: Model) -> DataFrame:
+def delivered_orders(m: Model) -> DataFrame:
+    """Delivered orders with both times, their customer's ``state_key`` and the ``days`` they took."""
     o = m.orders
     return o.where(
         (F.col("order_status") == "delivered")
@@ -62,7 +63,7 @@ def _delivered_orders(m: Model) -> DataFrame:
 
 def delivery_time_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered orders per customer state: count, mean days and late deliveries."""
-    d = _delivered_orders(Model(spark, folder))
+    d = delivered_orders(Model(spark, folder))
     late = F.to_date("order_delivered_customer_date") > F.to_date("order_estimated_delivery_date")
     return d.groupBy("state_key").agg(
         F.count(F.lit(1)).alias("orders"),
@@ -73,7 +74,7 @@ def delivery_time_by_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_delivery_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Median, 90th and 99th percentile delivery days per state (rank error under 0.01%)."""
-    d = _delivered_orders(Model(spark, folder))
+    d = delivered_orders(Model(spark, folder))
     q = F.percentile_approx("days", [0.5, 0.9, 0.99], 10000)
     return d.groupBy("state_key").agg(F.count(F.lit(1)).alias("orders"), q.alias("q")).select(
         "state_key",
