@@ -9,10 +9,13 @@ nor repeats a record.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quayside.plans.landing import file_checks, load_files
 from quayside.session import checkpointed
@@ -48,14 +51,25 @@ def _write_batch_partition(batch: DataFrame, batch_id: int, path: str) -> None:
     )
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str, before_batch: int) -> DataFrame:
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-    return df.where(F.col("batch_id") < before_batch).drop("batch_id")
+def first_deliveries(landed: DataFrame) -> DataFrame:
+    """Each path's first file by (arrived_at, file_id), once over the whole life of the stream.
+
+    Which paths were taken is keyed state of the stream: a micro-batch looks up its own
+    paths only, however many came before.
+    """
+    def first(key: tuple, files: Iterator[pd.DataFrame], taken: GroupState) -> Iterator[pd.DataFrame]:
+        if taken.exists:
+            return
+        best = None
+        for part in files:
+            rows = part if best is None else pd.concat([best, part])
+            best = rows.sort_values(["arrived_at", "file_id"]).head(1)
+        taken.update((int(best["file_id"].iloc[0]),))
+        yield best
+
+    return landed.groupBy("file_path").applyInPandasWithState(
+        first, LANDING_SCHEMA, "file_id long", "append", GroupStateTimeout.NoTimeout
+    )
 
 
 def ingest_landing_stream(
@@ -63,39 +77,25 @@ def ingest_landing_stream(
 ):
     """Load accepted, first-delivered files of the stream into the staging tables of ``database``.
 
-    ``output`` receives two Parquet datasets partitioned by micro-batch:
-    ``quarantine`` (rejected files with their reason) and ``seen_paths`` (every
-    path taken, loaded or not). A file whose path was seen in an earlier batch, or
-    earlier in the same batch (by arrived_at, then file_id), is skipped. A replayed
+    ``quarantine`` under ``output`` receives the rejected files with their reason, partitioned by
+    micro-batch. A file whose path arrived before, loaded or not, is skipped. A replayed
     batch replaces its own files' records. Runs until the source is drained and
     returns the finished query.
     """
-    quarantine_path, seen_path = f"{output}/quarantine", f"{output}/seen_paths"
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        seen = _read_or_empty(spark, seen_path, "file_path string", batch_id)
-        firsts = batch.groupBy("file_path").agg(
-            F.min(F.struct("arrived_at", "file_id")).getField("file_id").alias("first_id")
-        )
-        fresh = (
-            batch.join(seen.select("file_path").distinct(), "file_path", "left_anti")
-            .join(firsts, "file_path")
-            .where(F.col("file_id") == F.col("first_id"))
-            .drop("first_id")
-        )
+    def process(fresh: DataFrame, batch_id: int) -> None:
+        fresh = checkpointed(fresh)
         checks = checkpointed(file_checks(fresh))
-        load_files(batch.sparkSession, fresh, checks, database)
+        load_files(fresh.sparkSession, fresh, checks, database)
         _write_batch_partition(
             checks.where(F.col("status") != "ok").select(
                 "file_id", "file_path", "target_table", "reason"
             ),
             batch_id,
-            quarantine_path,
+            f"{output}/quarantine",
         )
-        _write_batch_partition(batch.select("file_path").distinct(), batch_id, seen_path)
 
     query = (
-        landing_stream(spark, source, files_per_batch)
+        first_deliveries(landing_stream(spark, source, files_per_batch))
         .writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

@@ -1,5 +1,6 @@
 """The landing stream: a restart part way gives the same rows as one run."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -34,3 +35,16 @@ def test_restart_gives_exactly_once_rows(spark, sf001, scratch):
     b = sorted(map(key, loaded_records(spark, db_b).collect()))
     assert a == b and len(a) > 0
     assert len({(x[0], x[1]) for x in b}) == len(b)
+
+
+def test_each_path_is_taken_once_by_its_first_file(spark, scratch):
+    """Paths come again in the same batch, in a later one and after a restart."""
+    day, body = dt.datetime(2018, 1, 1), b"seller_id\nmade-up\n"
+    batches = [[(3, "a", 2), (1, "a", 1), (2, "a", 1), (4, "b", 3)], [(5, "a", 4), (6, "c", 5)], [(7, "b", 6), (8, "d", 7), (9, "c", 8)]]
+    source, database = os.path.join(scratch, "source"), work_database(spark, "first_files")
+    for n, files in enumerate(batches):
+        rows = [(i, "stg_sellers", path, day + dt.timedelta(hours=hour), body) for i, path, hour in files]
+        spark.createDataFrame(rows, streams.LANDING_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        if n:
+            streams.ingest_landing_stream(spark, source, database, os.path.join(scratch, "out"), os.path.join(scratch, "progress"))
+    assert sorted(r.file_id for r in loaded_records(spark, database).collect()) == [1, 4, 6, 8]
