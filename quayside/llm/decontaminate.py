@@ -21,10 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from quayside.llm.storage import stored
+
 GRAM = 12
 EDIT_RATE = 0.05
 BASE = np.uint64(0x9E3779B97F4A7C15)
 CHUNK = 1 << 20
+PIECE, MANY_TIMES = 1 << 21, 16
 TEXT_BYTES = 1 << 22
 PASSAGE_CHARACTERS = 1 << 24
 
@@ -87,6 +90,11 @@ def apart(copies: list[tuple[int, int, int]], shared: int) -> list[tuple[int, in
     return kept
 
 
+def ranges(first: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """``first``, ``first`` + 1, ... of each ``length``, one after the other."""
+    return np.repeat(first - np.cumsum(length) + length, length) + np.arange(length.sum())
+
+
 class Passages:
     """An index of benchmark passages by q-gram."""
 
@@ -101,39 +109,65 @@ class Passages:
         place = np.concatenate([np.zeros(0, np.int64), *[np.arange(len(h)) for h in hashes]])
         flat = np.concatenate([np.zeros(0, np.uint64), *hashes])
         order = np.argsort(flat, kind="stable")
-        self.item, self.place = item[order], place[order].astype(np.int64)
-        self.grams, self.first = np.unique(flat[order], return_index=True)
-        self.last = np.append(self.first[1:], len(flat))
+        flat, item, self.place = flat[order], item[order], place[order].astype(np.int64)
+        # An entry is one q-gram of one passage, with its ascending places there.
+        begins = np.flatnonzero((np.diff(flat, prepend=~flat[:1]) != 0) | (np.diff(item, prepend=-1) != 0))
+        self.begin, self.item = begins, item[begins]
+        self.times = np.diff(begins, append=len(flat))
+        self.grams, self.first = np.unique(flat[begins], return_index=True)
+        self.last = np.append(self.first[1:], len(begins))
         self.shift = np.uint64(64 - max(16, int(64 * len(self.grams) + 1).bit_length()))
         self.maybe = np.zeros(1 << (64 - int(self.shift)), dtype=bool)
         self.maybe[self.grams >> self.shift] = True
 
-    def shared_grams(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(place in ``codes``, passage, place in the passage) of every shared q-gram."""
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    def shared_grams(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(place in ``codes``, entry) of every shared q-gram, in pieces of about ``PIECE`` places in passages."""
         for at in range(0, len(codes), CHUNK):
             hashes = gram_hashes(codes[at:at + CHUNK + self.q - 1], self.q)
             likely = np.flatnonzero(self.maybe[hashes >> self.shift])
             gram = np.minimum(np.searchsorted(self.grams, hashes[likely]), len(self.grams) - 1)
             same = self.grams[gram] == hashes[likely]
-            found.append((likely[same] + at, gram[same]))
-        place, gram = (np.concatenate(part) for part in zip(*found))
-        times = self.last[gram] - self.first[gram]
-        entry = np.repeat(self.first[gram] - np.cumsum(times) + times, times) + np.arange(times.sum())
-        return np.repeat(place, times), self.item[entry], self.place[entry]
+            place, gram = likely[same] + at, gram[same]
+            entries = self.last[gram] - self.first[gram]
+            held = np.cumsum(entries) * MANY_TIMES // PIECE
+            for begin, end in pairwise([0, *(np.flatnonzero(np.diff(held)) + 1).tolist(), len(place)]):
+                yield np.repeat(place[begin:end], entries[begin:end]), ranges(self.first[gram[begin:end]], entries[begin:end])
+
+    def shared_in_bands(self, codes: np.ndarray, starts: np.ndarray) -> pd.DataFrame:
+        """``text``, ``item``, ``band`` and at least the number of q-grams ``shared`` there, for texts that begin at ``starts``.
+
+        Each band overlaps the next by half, so any copy lies wholly in one of them. A q-gram that a
+        passage repeats more than ``MANY_TIMES`` is not paired place by place: all its places count for
+        every band that one of them could be in. A count can be too high, which costs an alignment, but never too low.
+        """
+        keys, found = ["text", "item", "band"], [pd.DataFrame({"text": [], "item": [], "band": [], "shared": []}, dtype=np.int64)]
+        for place, entry in self.shared_grams(codes):
+            text = np.searchsorted(starts, place, side="right") - 1
+            own, often = place - starts[text], self.times[entry] > MANY_TIMES
+            few = np.flatnonzero(~often)
+            times = self.times[entry[few]]
+            row, within = np.repeat(few, times), self.place[ranges(self.begin[entry[few]], times)]
+            item = self.item[entry[row]]
+            band = (own[row] - within) // (2 * self.budget[item] + 1)
+            hits = pd.DataFrame({"text": np.tile(text[row], 2), "item": np.tile(item, 2), "band": np.concatenate([band, band - 1]), "within": np.tile(within, 2)})
+            found.append(hits.drop_duplicates().groupby(keys).size().reset_index(name="shared"))
+            if often.any():
+                text, own, entry = text[often], own[often], entry[often]
+                step = 2 * self.budget[self.item[entry]] + 1
+                begin, end = self.begin[entry], self.begin[entry] + self.times[entry] - 1
+                spans = pd.DataFrame({"text": text, "entry": entry, "low": (own - self.place[end]) // step - 1, "high": (own - self.place[begin]) // step}).drop_duplicates()
+                width = (spans["high"] - spans["low"] + 1).to_numpy()
+                wide = spans.loc[spans.index.repeat(width), ["text", "entry"]].assign(band=ranges(spans["low"].to_numpy(), width)).drop_duplicates()
+                wide = wide.assign(item=self.item[wide["entry"]], shared=self.times[wide["entry"]])
+                found.append(wide.groupby(keys)["shared"].sum().reset_index())
+        return pd.concat(found).groupby(keys)["shared"].sum().reset_index()
 
     def matches(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, int, int]]:
         """(text, passage, start, end, edits) of every copy of each passage within its edit budget."""
         bodies = [comparable(text) for text in texts]
         starts = np.cumsum([0, *[len(body) + 1 for body in bodies]])
         codes = characters("\0".join(bodies))
-        place, item, within = self.shared_grams(codes)
-        text = np.searchsorted(starts, place, side="right") - 1
-        step = 2 * self.budget[item] + 1
-        band = (place - within - starts[text]) // step
-        # Each band overlaps the next by half, so any copy lies wholly in one of them.
-        hits = pd.DataFrame({"text": np.tile(text, 2), "item": np.tile(item, 2), "band": np.concatenate([band, band - 1]), "within": np.tile(within, 2)})
-        counts = hits.drop_duplicates().groupby(["text", "item", "band"]).size().reset_index(name="shared")
+        counts = self.shared_in_bands(codes, starts)
         likely = counts[counts["shared"].to_numpy() >= self.needed[counts["item"].to_numpy()]]
         copies: dict[tuple[int, int], list[tuple[int, int, int]]] = defaultdict(list)
         exact: dict[tuple[int, int], list[int]] = defaultdict(list)
@@ -165,7 +199,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, q: int = GRAM, edit
     changed, added or missing, letter case and kinds of white space aside.
     ``start`` and ``end`` are character places in the text. Passages (item_id, text)
     shorter than ``q`` characters hold too little to tell a copy from chance and match
-    nothing; neither do NULL or empty texts. A repeated document gives repeated
+    nothing, and those shorter than 2 * ``q`` only match unedited; NULL and empty texts match nothing. A repeated document gives repeated
     rows. The documents are read once for every ``PASSAGE_CHARACTERS`` characters of
     the benchmark, so what each task holds of it is bounded.
     """
@@ -190,7 +224,9 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, q: int = GRAM, edit
                             for t, i, start, end, edits in passages.matches(part.column("text").to_pylist())]
                     yield pa.RecordBatch.from_pylist(rows, layout)
 
-        return documents.select("doc_id", "text").where(F.length("text") >= q).mapInArrow(run, returns)
+        scanned = stored(documents.select("doc_id", "text").where(F.length("text") >= q).mapInArrow(run, returns), "contaminated")
+        shared.destroy()
+        return scanned
 
     ids, texts, held = [], [], 0
     for item_id, text in benchmark.where(F.length("text") >= q).select("item_id", "text").distinct().toLocalIterator():

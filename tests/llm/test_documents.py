@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -134,6 +135,45 @@ def test_edited_benchmark_passages_are_found_and_other_texts_left(spark):
     assert decontaminate.contaminated(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def fewest_edits(passage, text):
+    """Fewest edits from ``passage`` to any part of ``text``."""
+    above = [0] * (len(text) + 1)
+    for i, character in enumerate(passage, 1):
+        row = [i]
+        for j, other in enumerate(text, 1):
+            row.append(min(above[j - 1] + (character != other), above[j] + 1, row[-1] + 1))
+        above = row
+    return min(above)
+
+
+def test_passages_match_a_plain_edit_distance_search():
+    rnd = random.Random(11)
+    passages = ["".join(rnd.choice("ab ") for _ in range(n)).strip("ab ") or "ab" * (n // 2) for n in (30, 60)]
+    passages += ["".join(rnd.choice("abcdefgh") for _ in range(n)) for n in (14, 25, 45, 70, 100)] + ["-" * 80, "=-" * 40]
+    texts = ["-" * 300, "- " * 100, "=-" * 100 + "-" * 78, ""]
+    for passage in passages:
+        for edits in range(7):
+            copy = list(passage)
+            for at in rnd.sample(range(len(copy)), min(edits, len(copy))):
+                copy[at] = rnd.choice(["", "x", copy[at] + "y"])
+            texts.append("".join(rnd.choice("abcdefgh-") for _ in range(rnd.randrange(40))) + "".join(copy) + "tail")
+    index = decontaminate.Passages(list(range(len(passages))), passages)
+    found = {(t, i) for t, i, *_ in index.matches(texts)}
+    want = {(t, i) for t, text in enumerate(texts) for i, passage in enumerate(passages) if fewest_edits(passage, text) <= index.budget[i]}
+    assert found == want
+
+
+def test_runs_of_one_character_need_little_memory(spark):
+    tracemalloc.start()
+    index = decontaminate.Passages(["line"], ["-" * 1000])
+    copies = list(index.matches(["-" * 60_000]))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(copies) > 25 and most < 2e8
+    none = spark.createDataFrame([], SCHEMA)
+    assert decontaminate.contaminated(none, spark.createDataFrame([("line", "-" * 100)], "item_id string, text string")).count() == 0
+
+
 def test_every_copy_of_a_passage_in_a_document_is_found():
     rnd = random.Random(9)
     passage = "".join(rnd.choices("abcdefghijklmnopqrst", k=200))
