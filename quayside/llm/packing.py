@@ -9,6 +9,7 @@ cluster numbers the pieces of each length and looks up each number's place.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import cache
 
@@ -23,9 +24,9 @@ from quayside.llm.storage import stored
 
 CACHED_WORDS = 1 << 20
 GROUP_CHARACTERS = 1 << 21
-ROUNDS = 150
-LEARNING_RATE = 0.5
-NUMBERING_BLOCKS = 64
+LEARNING_RATE = 1.0
+NEAR_BEST, COLUMNS = 0.01, 64
+NUMBERING_BLOCKS, BLOCK_PIECES = 64, 1 << 18
 
 
 class WordTokenizer:
@@ -112,52 +113,58 @@ def tokenized_pieces(documents: DataFrame, tokenizer: str, length: int, end_id:
     return stored(pieces, "token_pieces")
 
 
-def best_configuration(sizes: np.ndarray, values: np.ndarray, capacity: int) -> np.ndarray:
-    """How often to take each of the ascending ``sizes`` for the most value within ``capacity`` (dynamic programme)."""
+def dearest_fillings(sizes: np.ndarray, values: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every room up to ``capacity``, the most value that the ascending ``sizes`` can fill it with, and which to take first.
+
+    A knapsack dynamic programme; of equal choices it takes the longest.
+    """
     best, choice = np.zeros(capacity + 1), np.full(capacity + 1, -1)
     fitting = np.searchsorted(sizes, np.arange(capacity + 1), side="right")
-    for room in range(1, capacity + 1):
+    for room in range(int(sizes[0]), capacity + 1):
         n = fitting[room]
-        if n:
-            worth = best[room - sizes[:n]] + values[:n]
-            choice[room] = worth.argmax()
-            best[room] = worth[choice[room]]
-    taken, room = np.zeros(len(sizes), dtype=np.int64), capacity
-    while choice[room] >= 0:
-        taken[choice[room]] += 1
-        room -= sizes[choice[room]]
-    return taken
-
-
-def fractional_plan(sizes: np.ndarray, counts: np.ndarray, capacity: int, rounds: int = ROUNDS) -> list[tuple[np.ndarray, float]]:
-    """Configurations and how often to use each, by multiplicative weights on the configuration linear program.
-
-    Each round prices the lengths by how little of them is covered yet, finds the
-    dearest configuration, and uses it until one of its lengths is covered once
-    over. In the end all is scaled down so that no length is used up twice.
+        worth = best[room - sizes[:n]] + values[:n]
+        choice[room] = n - 1 - int(worth[::-1].argmax())
+        best[room] = worth[choice[room]]
+    return best, choice
+
+
+def fractional_plan(sizes: np.ndarray, counts: np.ndarray, capacity: int) -> list[tuple[np.ndarray, float]]:
+    """Configurations and how often to use each, until every length is covered: the configuration linear program.
+
+    Solved by multiplicative weights. Each round prices the lengths by how little of them is covered yet and finds the
+    dearest configuration by dynamic programming. The same table yields the dearest configuration around each
+    length; those priced within ``NEAR_BEST`` of the best one are used too, each until one of its lengths is covered.
     """
-    weights, covered, plan = np.ones(len(sizes)), np.zeros(len(sizes)), []
-    for _ in range(rounds):
-        taken = best_configuration(sizes, weights * sizes, capacity)
-        used = taken > 0
-        times = (counts[used] / taken[used]).min()
-        gain = taken * times / counts
-        covered += gain
-        weights *= np.exp(-LEARNING_RATE * gain)
-        plan.append((taken, times))
-    scale = max(covered.max(), 1.0)
-    return [(taken, times / scale) for taken, times in plan]
+    covered, plan = np.zeros(len(sizes)), []
+    while len(still := np.flatnonzero(covered < 1 - 1e-9)):
+        open_sizes = sizes[still]
+        values = np.exp(-LEARNING_RATE * covered[still]) * open_sizes
+        best, choice = dearest_fillings(open_sizes, values, capacity)
+        worth = values + best[capacity - open_sizes]
+        near = np.flatnonzero(worth >= worth.max() * (1 - NEAR_BEST))
+        for first in near[np.lexsort((-open_sizes[near], -worth[near].round(3)))][:COLUMNS]:
+            taken, room = np.zeros(len(sizes), dtype=np.int64), capacity - open_sizes[first]
+            taken[still[first]] = 1
+            while choice[room] >= 0:
+                taken[still[choice[room]]] += 1
+                room -= open_sizes[choice[room]]
+            used = taken > 0
+            times = ((1 - covered[used]) * counts[used] / taken[used]).min()
+            if times > 1e-9:
+                covered[used] += taken[used] * times / counts[used]
+                plan.append((taken, times))
+    return plan
 
 
 def plan_sequences(lengths: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
     """Where the pieces of each length go: ``(length, first, last, each, sequence, offset)`` rows.
 
     Pieces ``first`` to ``last`` (counted from 0 within their length) fill
-    sequences from ``sequence`` on, ``each`` side by side from ``offset``. The
-    linear program's configurations are used a whole number of times; what is left
-    fills further sequences, longest piece first and then always the longest that
-    still fits, each such filling as often as the counts allow. The table's size
-    follows the number of lengths, not of pieces.
+    sequences from ``sequence`` on, ``each`` side by side from ``offset``. Those of the
+    linear program's configurations that fill a sequence fully are used, rounded up to whole
+    numbers while pieces last. What is left fills further sequences, longest piece first and then
+    always the longest that still fits, each such filling as often as the counts allow. The
+    table's size follows the number of lengths, not of pieces.
     """
     sizes = np.array(sorted(lengths), dtype=np.int64)
     left = np.array([lengths[size] for size in sizes.tolist()], dtype=np.int64)
@@ -181,7 +188,8 @@ def plan_sequences(lengths: dict[int, int], capacity: int) -> list[tuple[int, in
             taken = np.zeros(len(sizes), dtype=np.int64)
             taken[plentiful] = chosen
             used = taken > 0
-            if whole := min(int(times), int((left[used] // taken[used]).min())):
+            whole = min(math.ceil(times - 1e-9), int((left[used] // taken[used]).min()))
+            if whole and int(taken @ sizes) == capacity:
                 use(taken, whole)
     while left.any():
         taken, room = np.zeros(len(sizes), dtype=np.int64), capacity
@@ -209,7 +217,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         plan_sequences(lengths, capacity),
         "length long, first long, last long, each long, sequence long, at long",
     )
-    numbered = number_within(pieces, ["length"], ["doc_id", "piece"], NUMBERING_BLOCKS, "nth")
+    blocks = max(NUMBERING_BLOCKS, max(lengths.values(), default=0) // BLOCK_PIECES)
+    numbered = number_within(pieces, ["length"], ["doc_id", "piece"], blocks, "nth")
     here = F.col("nth") - F.col("first")
     return (
         numbered.join(F.broadcast(plan), "length")

@@ -4,6 +4,7 @@ import os
 import random
 import re
 import tracemalloc
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -67,6 +68,51 @@ def test_plan_fills_sequences_for_any_histogram():
         assert placed == lengths
 
 
+def sequences_in(plan):
+    return max((sequence + (last - first + 1) // each for _, first, last, each, sequence, _ in plan), default=0)
+
+
+def fewest_sequences(pieces, capacity):
+    """The optimum by trying every place for every piece."""
+    best = len(pieces)
+
+    def place(at, rooms):
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if at == len(pieces):
+            best = len(rooms)
+            return
+        for i in range(len(rooms)):
+            if rooms[i] >= pieces[at] and rooms[i] not in rooms[:i]:
+                place(at + 1, [*rooms[:i], rooms[i] - pieces[at], *rooms[i + 1:]])
+        place(at + 1, [*rooms, capacity - pieces[at]])
+
+    place(0, [])
+    return best
+
+
+def test_small_plans_are_close_to_the_optimum():
+    rnd, planned, fewest = random.Random(5), 0, 0
+    for _ in range(150):
+        pieces = sorted((rnd.randrange(1, 40) for _ in range(rnd.randrange(1, 11))), reverse=True)
+        own, least = sequences_in(packing.plan_sequences(dict(Counter(pieces)), 40)), fewest_sequences(pieces, 40)
+        assert least <= own <= least + 1
+        planned, fewest = planned + own, fewest + least
+    assert planned <= 1.01 * fewest
+
+
+def test_configurations_cover_a_large_histogram():
+    rnd = random.Random(6)
+    sizes = np.array(sorted(rnd.sample(range(1, 257), 150)))
+    counts = np.array([int(2_000_000 / (size + 5)) for size in sizes])
+    program = packing.fractional_plan(sizes, counts, 256)
+    assert np.allclose(sum(taken * times for taken, times in program), counts)
+    filled = -(-int(sizes @ counts) // 256)
+    assert sum(times for _, times in program) <= 1.002 * filled
+    assert sequences_in(packing.plan_sequences(dict(zip(sizes.tolist(), counts.tolist())), 256)) <= 1.001 * filled
+
+
 def plain_fingerprint(text):
     text = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
