@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.geo import haversine_km, in_country
 from quayside.functions.nulls import normalize_nulls
-from quayside.functions.parsing import city_key, parse_decimal_number, state_key, zip5
+from quayside.functions.parsing import city_key, parse_decimal_number, parse_timestamp, score_value, state_key, zip5
 from quayside.operators import typed
 from quayside.session import work_database
 from quayside.sources.raw import read_normalized, read_raw
@@ -52,6 +52,14 @@ class Model:
     def customers(self) -> DataFrame:
         return typed.typed_customers(self.raw("raw_customers"))
 
+    @cached_property
+    def reviews(self) -> DataFrame:
+        """Reviews, exact repeated rows once, with their score and the time of the answer."""
+        return self.normalized("raw_order_reviews").distinct().select(
+            "review_id", "order_id", score_value(F.col("review_score")).alias("score"),
+            parse_timestamp(F.col("review_answer_timestamp")).alias("answered"),
+        )
+
     @cached_property
     def sellers(self) -> DataFrame:
         return typed.typed_sellers(self.raw("raw_sellers"))
@@ -202,6 +210,44 @@ def order_line_facts(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(spark, _model(spark, folder).facts, "order_line_facts")
 
 
+def facts_per_order(orders: DataFrame, customers: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
+    """One wide row per order with its customer, goods, payments, delivery and last answered review.
+
+    Lines, payments and reviews are summed up per order before they are joined, so an
+    order with very many of them is one row like any other.
+    """
+    def total(*amounts: str):
+        return F.sum(sum(F.coalesce(a, F.lit(0)) for a in amounts)).cast("decimal(18,2)")
+
+    goods = items.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("order_lines"), total("price").alias("goods_value"), total("freight_value").alias("freight_value")
+    )
+    paid = payments.groupBy("order_id").agg(total("payment_value").alias("paid"))
+    reviewed = reviews.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("reviews"), F.max(F.struct("answered", "review_id", "score")).alias("last_review")
+    )
+    people = customers.select("customer_id", "customer_unique_id", "state_key")
+    bought, delivered = F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")
+    joined = orders
+    for part, key in ((goods, "order_id"), (paid, "order_id"), (reviewed, "order_id"), (people, "customer_id")):
+        joined = joined.join(part, key, "left")
+    return joined.select(
+        "order_id", "customer_unique_id", "state_key", "order_status", "order_purchase_timestamp",
+        F.coalesce("order_lines", F.lit(0)).cast("long").alias("order_lines"),
+        *[F.coalesce(c, F.lit(0)).cast("decimal(18,2)").alias(c) for c in ("goods_value", "freight_value", "paid")],
+        F.coalesce("reviews", F.lit(0)).cast("long").alias("reviews"),
+        F.col("last_review.score").alias("review_score"),
+        (F.timestamp_diff("MICROSECOND", bought, delivered) / 86_400e6).alias("delivery_days"),
+        (F.to_date(delivered) > F.to_date("order_estimated_delivery_date")).alias("late"),
+    )
+
+
+def order_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide order fact table, written as a table and read back."""
+    m = _model(spark, folder)
+    return write_table(spark, facts_per_order(m.orders, m.customers, m.items, m.payments, m.reviews), "order_facts")
+
+
 def geolocation_zip_centroids(spark: SparkSession, folder: str) -> DataFrame:
     return _model(spark, folder).centroids
 

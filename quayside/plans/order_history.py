@@ -106,3 +106,62 @@ def person_address_history(spark: SparkSession, folder: str) -> DataFrame:
     """Where each person lived when, as told by the addresses on their orders."""
     m = Model(spark, folder)
     return address_periods(m.orders, m.customers)
+
+
+def totals_before(events: DataFrame, key: str, counts: list[str]) -> DataFrame:
+    """``key``, ``at`` and the sums of ``counts`` over the key's events strictly before ``at``, for every time of an event.
+
+    Events are summed per second, then per day. Each running total therefore passes over a key's
+    days or over the seconds of one day, however many events the key has.
+    """
+    moments = events.groupBy(key, "at").agg(*[F.sum(c).alias(c) for c in counts]).withColumn("day", F.to_date("at"))
+    days = moments.groupBy(key, "day").agg(*[F.sum(c).alias(c) for c in counts])
+
+    def earlier(rows: DataFrame, within: list[str], order: str, suffix: str) -> DataFrame:
+        so_far = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return rows.select(key, "day", *([order] if order != "day" else []), *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c + suffix) for c in counts])
+
+    both = earlier(moments, [key, "day"], "at", "_today").join(earlier(days, [key], "day", "_until_today"), [key, "day"])
+    return both.select(key, "at", *[(F.col(c + "_until_today") + F.col(c + "_today")).alias(c) for c in counts])
+
+
+def seller_records(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
+    """What was known about each seller of an order when the order was placed.
+
+    One row per order and seller. An order counts once it was placed, a delivery or review once it
+    had also happened; what carries the very time of the purchase is not known yet.
+    """
+    sold = items.where("seller_id is not null").select("order_id", "seller_id").distinct().join(
+        orders.where("order_purchase_timestamp is not null").select(
+            "order_id", F.col("order_purchase_timestamp").alias("purchased_at"),
+            F.col("order_delivered_customer_date").alias("delivered_at"),
+            (F.to_date("order_delivered_customer_date") > F.to_date("order_estimated_delivery_date")).alias("late"),
+        ), "order_id",
+    )
+    counts = ["orders", "delivered", "late", "reviews", "scores"]
+
+    def events(rows: DataFrame, at, **values) -> DataFrame:
+        # A date before the purchase is an error in the data; the event is known from the purchase on.
+        known = F.greatest("purchased_at", at)
+        return rows.select("seller_id", known.alias("at"), *[values.get(c, F.lit(0)).cast("long").alias(c) for c in counts])
+
+    scored = reviews.where("score is not null and answered is not null").groupBy("order_id", "answered").agg(
+        F.count(F.lit(1)).alias("reviews"), F.sum("score").alias("scores")
+    )
+    one = F.lit(1)
+    known = (
+        events(sold, "purchased_at", orders=one)
+        .union(events(sold.where("delivered_at is not null"), "delivered_at", delivered=one, late=F.coalesce("late", F.lit(False))))
+        .union(events(sold.join(scored, "order_id"), "answered", reviews=F.col("reviews"), scores=F.col("scores")))
+    )
+    before = totals_before(known, "seller_id", counts).withColumnRenamed("at", "purchased_at")
+    return sold.select("order_id", "seller_id", "purchased_at").join(before, ["seller_id", "purchased_at"]).select(
+        "order_id", "seller_id", "purchased_at", *[F.col(c).alias(f"{c}_before") for c in counts[:4]],
+        F.try_divide(F.col("scores").cast("double"), F.col("reviews")).alias("avg_score_before"),
+    )
+
+
+def seller_history_at_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """Each seller's orders, deliveries and review scores as known when an order was placed."""
+    m = Model(spark, folder)
+    return seller_records(m.orders, m.items, m.reviews)

@@ -47,11 +47,11 @@ class LoadOutcome:
         return (self.table_name, self.status, int(self.rows_loaded), self.error)
 
 
-def _message(e: Exception) -> str:
+def error_text(e: Exception) -> str:
     return str(e).strip() or type(e).__name__
 
 
-def _classify_write_error(e: Exception) -> str:
+def classify_write_error(e: Exception) -> str:
     text = str(e)
     if "CSV header does not conform" in text:
         return "schema_mismatch"
@@ -105,7 +105,7 @@ def refresh(
     except SourceError as e:
         return LoadOutcome(spec.table, e.status, 0, str(e))
     except Exception as e:
-        return LoadOutcome(spec.table, "parse_error", 0, _message(e))
+        return LoadOutcome(spec.table, "parse_error", 0, error_text(e))
 
     if before_write is not None:
         staged = before_write(staged)
@@ -116,7 +116,7 @@ def refresh(
             staged, table, {"long_records": long_count}, data_cols
         )
     except Exception as e:
-        return LoadOutcome(spec.table, _classify_write_error(e), 0, _message(e))
+        return LoadOutcome(spec.table, classify_write_error(e), 0, error_text(e))
 
     if metrics["long_records"]:
         tables.discard(spark, side)
@@ -131,7 +131,7 @@ def refresh(
             tables.publish(spark, side, table)
     except Exception as e:
         tables.discard(spark, side)
-        return LoadOutcome(spec.table, "write_error", 0, _message(e))
+        return LoadOutcome(spec.table, "write_error", 0, error_text(e))
     return LoadOutcome(spec.table, "ok", int(metrics["rows"]))
 
 
@@ -154,7 +154,7 @@ def load_manifest(
         try:
             return refresh(spark, spec, path, f"{database}.{spec.table}", mode)
         except Exception as e:
-            return LoadOutcome(spec.table, "write_error", 0, _message(e))
+            return LoadOutcome(spec.table, "write_error", 0, error_text(e))
 
     # Entries are independent, so their jobs run side by side; the report keeps
     # manifest order.
