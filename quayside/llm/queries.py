@@ -89,11 +89,14 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return packed_tokens(table(spark, folder, "documents"))
 
 
-def packed_tokens(documents: DataFrame) -> DataFrame:
-    """The place of every document's pieces in the packed sequences, with a checksum of their token ids."""
+def packed_tokens(documents: DataFrame, with_ids: bool = False) -> DataFrame:
+    """The place of every document's pieces in the packed sequences, with a checksum of their token ids.
+
+    ``with_ids`` adds the ``token_ids`` themselves, from which ``packing.assembled_sequences`` makes training sequences.
+    """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = packing.tokenized_pieces(documents, tokenizer, SEQUENCE_TOKENS)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), SEQUENCE_TOKENS)
+    pieces = packing.tokenized_pieces(documents, tokenizer, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("token_ids"))
+    return packing.pack_pieces(pieces if with_ids else pieces.drop("token_ids"), SEQUENCE_TOKENS)
 
 
 def rated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -114,29 +114,34 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     ``rules`` has columns rule_host, rule_path and decision (``allow`` or
     ``block``); ``redirects`` may add observed ``(url, target)`` redirects to the
     links found in the pages. A url's own rule decides first, so an explicit allow
-    is never overturned by an alias. A url without a rule is blocked if one of its
-    aliases is, else allowed; so is a missing url. Repeated pages are judged alike.
-    Addresses that links tie to others are told apart by their query.
+    is never overturned by an alias. A url without a rule is blocked if another
+    spelling of it is, or if links tie it to a blocked address, listed or not; else it
+    is allowed, as is a missing url. Spellings may differ in their query, but links tie only
+    the query they name. Repeated pages are judged alike.
     """
     address = F.coalesce("url", F.lit(""))
     listed = pages.select("page_id", address.alias("url"))
-    urls = listed.select("url").distinct().select(
+    links = stored(page_links(pages), "page_links")
+    if redirects is not None:
+        links = links.union(redirects.select("url", "target"))
+    links = links.withColumn("target", resolved(F.col("target"), F.col("url"))).where(
+        (alias_key(F.col("url")) != "") & F.col("target").rlike(SCHEME + "//")
+    )
+    urls = listed.select("url").union(links.select("target")).distinct().select(
         "url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"),
         alias_key(F.col("url")).alias("node"), page_key(F.col("url")).alias("page"),
     )
     judged = match_rules(urls, rules)
-    links = stored(page_links(pages), "page_links")
-    if redirects is not None:
-        links = links.union(redirects.select("url", "target"))
-    links = links.withColumn("target", resolved(F.col("target"), F.col("url"))).where(F.col("target").rlike(SCHEME + "//"))
-    links = links.select(page_key(F.col("url")).alias("page"), page_key(F.col("target")).alias("target"))
-    groups = connected_components(links, "page", "target").withColumnRenamed("node", "page")
+    spelt = judged.where((F.col("decision") == "block") & (F.col("node") != "")).select("node", F.lit("block").alias("spelt")).distinct()
+    tied = links.select(page_key(F.col("url")).alias("page"), page_key(F.col("target")).alias("target"))
+    groups = connected_components(tied, "page", "target").withColumnRenamed("node", "page")
     linked = groups.union(groups.select("component", "component")).distinct()
-    grouped = judged.join(linked, "page", "left").withColumn("component", F.coalesce("component", "node"))
-    blocked = grouped.where((F.col("decision") == "block") & (F.col("node") != "")).select(
+    decided = judged.join(spelt, "node", "left").withColumn("decided", F.coalesce("decision", "spelt")).join(linked, "page", "left")
+    blocked = decided.where((F.col("decided") == "block") & F.col("component").isNotNull()).select(
         "component", F.lit("block").alias("propagated")
     ).distinct()
-    verdicts = grouped.join(blocked, "component", "left").select(
-        "url", "host", "path", "rule", F.coalesce("decision", "propagated", F.lit("allow")).alias("verdict")
+    # An address without links stands for itself, so that such addresses don't all meet in one task.
+    verdicts = decided.withColumn("component", F.coalesce("component", "page")).join(blocked, "component", "left").select(
+        "url", "host", "path", "rule", F.coalesce("decided", "propagated", F.lit("allow")).alias("verdict")
     )
     return listed.join(verdicts, "url").select("page_id", "host", "path", "rule", "verdict")

@@ -61,6 +61,18 @@ def test_block_follows_relative_links_and_tells_queries_apart(spark):
     assert sorted(r.page_id for r in got if r.verdict == "block") == [1, 2, 3, 4, 5, 8, 11]
 
 
+def test_a_link_removes_no_block_by_spelling_and_unlisted_targets_block(spark):
+    rules = spark.createDataFrame([("net", "/es/", "block"), ("ok.net", "/es/", "allow")], "rule_host string, rule_path string, decision string")
+    link = '<link rel="canonical" href="{}">'.format
+    pages = [
+        (1, "http://a.net/es/", link("http://free.test/other")), (2, "http://a.net/es?utm=1", ""), (3, "http://free.test/other", ""),
+        (4, "http://free.test/other?x=1", ""), (5, "http://b.test/", link("http://unlisted.net/es/page")), (6, "http://ok.net/es/", link("http://a.net/es/")),
+        (7, "http://c.test/", link("http://a.net/es?utm=2")), (8, "no scheme", link("http://a.net/es/")), (9, "", ""), (10, None, link("http://a.net/es/")),
+    ]
+    got = url_filter.judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()
+    assert sorted(r.page_id for r in got if r.verdict == "block") == [1, 2, 3, 5, 7] and len(got) == len(pages)
+
+
 def test_archives_round_trip_with_revisits(spark, scratch):
     long_text = "payload é\r\n\r\nWARC/1.1\r\n" * 100
     pages = [(1, "http://a.test/1", long_text), (2, "http://a.test/2\nx", long_text), (3, None, long_text), (4, "http://b.test", "short"),
