@@ -56,8 +56,8 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents left into training sequences."""
-    return queries.packed_tokens(docs)
+    """Pack the documents left into training sequences: each piece's place and token ids."""
+    return queries.packed_tokens(docs, with_ids=True)
 
 
 STAGES = [
