@@ -1,6 +1,7 @@
 """Rules of the staging engine that small inputs can break, on rows made up for the tests."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from quayside.functions.parsing import parse_timestamp, strip_accents, timestamp
 from quayside.operators import classifier
 from quayside.operators.components import connected_components
 from quayside.operators.kmeans import kmeans
-from quayside.operators.profile import canonical_double_text, infer_types, schema_profile
+from quayside.operators.profile import canonical_double_text, infer_types, schema_profile, to_text
 from quayside.operators.quality import money_form
 from quayside.plans import analytics, staging
 from quayside.plans.landing import file_checks
@@ -97,6 +98,7 @@ def test_empty_header_names_hide_no_missing_column(spark):
 @pytest.mark.parametrize("number, text", [
     (1e21, "1000000000000000000000.0"), (-1.25e25, "-12500000000000000000000000.0"), (1e-20, "0.00000000000000000001"),
     (3.5e-21, "0.0000000000000000000035"), (40.0, "40.0"), (58.9, "58.9"), (1e7, "10000000.0"), (0.0, "0.0"),
+    (-1.05e-20, "-0.0000000000000000000105"), (12345678.9, "12345678.9"), (-0.0, "0.0"),
 ])
 def test_numbers_are_written_without_exponent(spark, number, text):
     assert spark.range(1).select(canonical_double_text(F.lit(number))).first()[0] == text
@@ -138,3 +140,11 @@ def test_late_files_count_in_the_hour_they_arrived(spark, scratch):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == {"2020-01-05 10:00:00": (2, 5, 0), "2020-01-01 10:00:00": (1, 0, 1)}
+
+
+def test_number_columns_are_written_by_code_that_java_compiles(spark):
+    numbers = spark.range(3).select(*[F.col("id").cast("string").alias(f"c{i}") for i in range(4)])
+    written = to_text(numbers, dict.fromkeys(numbers.columns, "float"), normalized=True)
+    code = spark._jvm.PythonSQLUtils.explainString(written._jdf.queryExecution(), "codegen")
+    # Java leaves methods of more than 8,000 bytes to its interpreter.
+    assert 0 < max(int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)) <= 8000
