@@ -152,3 +152,13 @@ def test_interrupted_swap_is_restored(spark, database):
     spark.sql(f"ALTER TABLE {database}.swap RENAME TO {database}.swap__previous")
     tables.restore_interrupted(spark, t)
     assert [r.a for r in spark.table(t).collect()] == ["1"]
+
+
+def test_reconciling_matches_repeated_rows_and_shuffles_each_row_once(spark):
+    expected = spark.createDataFrame([("1", None), ("1", None), ("2", "x"), ("3", "")], "a string, b string")
+    staged = spark.createDataFrame([(None, "1"), ("x", "2"), ("x", "2"), (None, "3")], "b string, a string")
+    found = staging.reconcile("t", expected, staged)
+    assert [tuple(r) for r in found.collect()] == [("t", 4, 4, 2, 2)]
+    assert [tuple(r) for r in staging.reconcile("t", expected.limit(0), staged.limit(0)).collect()] == [("t", 0, 0, 0, 0)]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan
