Render inferred staging tables from the verbatim ones

Symptom: staging_load_inferred loads the same files verbatim and inferred; it parsed every CSV three times and worked out the column types twice.
Evidence: Over 0.10 GB the load took 722 CPU seconds a GB and read 23,646,561 rows; the three CSV scans of the geolocation table were its longest stages.
Fix: The verbatim load now runs first and the inferred load renders its tables. The types found there are kept with the inferred table's columns, and the list of changed values reads them. A dataset that failed verbatim is still read from its file.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1342 -> 1021 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 11.23 -> 7.50 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 474 -> 474 MB; at 6 GB of input CPU 5735 -> 3908 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 66.98 -> 44.94 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1408 -> 1075 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 11.22 -> 7.47 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 474 -> 474 MB.

@@ -26,6 +26,9 @@ from quayside.sources.csv_files import SourceError, read_csv, read_header
 
 VERBATIM, INFERRED = "verbatim", "inferred"
 
+# Under this name an inferred table's columns carry their type in the catalog.
+TYPE_KEY = "inferred_type"
+
 REPORT_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType(), False),
@@ -60,12 +63,8 @@ def classify_write_error(e: Exception) -> str:
     return "write_error"
 
 
-def staged_frame(spark: SparkSession, spec: DatasetSpec, path: str, mode: str = VERBATIM):
-    """The dataset as it will be stored, plus the long-record flag column.
-
-    Raises ``SourceError`` for a missing file, a file without header, or a
-    header with unknown or repeated names.
-    """
+def parsed_frame(spark: SparkSession, spec: DatasetSpec, path: str) -> DataFrame:
+    """The CSV at ``path`` under the dataset's columns, plus the long-record flag column."""
     header = read_header(spark, path, spec.multiline)
     binding = bind_header(header, list(spec.columns))
     if not binding.ok:
@@ -74,24 +73,38 @@ def staged_frame(spark: SparkSession, spec: DatasetSpec, path: str, mode: str =
             f"unknown columns {binding.unknown}, repeated columns {binding.repeated}",
         )
     src = read_csv(spark, path, header, spec.multiline)
-    staged = align_by_name(src.frame, list(spec.columns), keep=["__is_long"])
+    return align_by_name(src.frame, list(spec.columns), keep=["__is_long"])
+
+
+def staged_frame(spark: SparkSession, spec: DatasetSpec, source: str | DataFrame, mode: str = VERBATIM):
+    """The dataset as it will be stored, plus the long-record flag column.
+
+    ``source`` is the path of its CSV or its verbatim staging table. Raises
+    ``SourceError`` for a missing file, a file without header, or a header with
+    unknown or repeated names.
+    """
+    if isinstance(source, DataFrame):
+        staged = source.select(*spec.columns, F.lit(False).alias("__is_long"))
+    else:
+        staged = parsed_frame(spark, spec, source)
     if mode == INFERRED:
         types = inferred_type_map(staged.drop("__is_long"), normalized=True)
-        types["__is_long"] = "boolean_flag"
-        staged = to_text(staged, types, normalized=True)
+        staged = to_text(staged, types | {"__is_long": "boolean_flag"}, normalized=True)
+        for column, found in types.items():
+            staged = staged.withMetadata(column, {TYPE_KEY: found})
     return staged
 
 
 def refresh(
     spark: SparkSession,
     spec: DatasetSpec,
-    path: str,
+    source: str | DataFrame,
     table: str,
     mode: str = VERBATIM,
     append: bool = False,
     before_write=None,
 ) -> LoadOutcome:
-    """Fully refresh (or with ``append``, add to) ``table`` from the CSV at ``path``.
+    """Fully refresh (or with ``append``, add to) ``table`` from ``source``, a CSV path or a verbatim staging table.
 
     Rows are counted and over-long records detected on the same pass that
     writes them; a dataset with any over-long record is rejected whole and the
@@ -101,7 +114,7 @@ def refresh(
     """
     tables.restore_interrupted(spark, table)
     try:
-        staged = staged_frame(spark, spec, path, mode)
+        staged = staged_frame(spark, spec, source, mode)
     except SourceError as e:
         return LoadOutcome(spec.table, e.status, 0, str(e))
     except Exception as e:
@@ -137,22 +150,22 @@ def refresh(
 
 def load_manifest(
     spark: SparkSession,
-    entries: list[tuple[DatasetSpec, str]],
+    entries: list[tuple[DatasetSpec, str | DataFrame]],
     database: str,
     mode: str = VERBATIM,
     report_table: str | None = None,
     parallelism: int = 4,
 ) -> DataFrame:
-    """Refresh every (spec, path) entry in order into ``database``; return the report.
+    """Refresh every (spec, source) entry in order into ``database``; return the report.
 
     Each entry is independent: a failure is recorded and the next entry runs.
     The report (table_name, status, rows_loaded, error) is also written as a
     table when ``report_table`` is given.
     """
     def run(entry):
-        spec, path = entry
+        spec, source = entry
         try:
-            return refresh(spark, spec, path, f"{database}.{spec.table}", mode)
+            return refresh(spark, spec, source, f"{database}.{spec.table}", mode)
         except Exception as e:
             return LoadOutcome(spec.table, "write_error", 0, error_text(e))
 
@@ -172,6 +185,18 @@ def manifest_entries(landing_dir: str, specs=MANIFEST) -> list[tuple[DatasetSpec
     return [(s, f"{landing_dir.rstrip('/')}/{s.csv_file}") for s in specs]
 
 
+def staged_entries(
+    spark: SparkSession, entries: list[tuple[DatasetSpec, str]], report: DataFrame, database: str
+) -> list[tuple[DatasetSpec, str | DataFrame]]:
+    """``entries`` with staging tables for paths, where the verbatim load behind ``report`` went well.
+
+    An inferred load of the same files then renders the tables in ``database`` and
+    parses no CSV again.
+    """
+    loaded = {row["table_name"] for row in report.where("status = 'ok'").select("table_name").collect()}
+    return [(s, spark.table(f"{database}.{s.table}") if s.table in loaded else path) for s, path in entries]
+
+
 def stage_dataset(
     spark: SparkSession, spec: DatasetSpec, path: str, database: str, mode: str = VERBATIM
 ) -> DataFrame:
@@ -212,15 +237,25 @@ def expected_staged(raw: DataFrame, spec: DatasetSpec) -> DataFrame:
     return align_by_name(raw, list(spec.columns))
 
 
-def inferred_differences(spark: SparkSession, staged: DataFrame, spec: DatasetSpec) -> DataFrame:
+def stored_types(spark: SparkSession, table: str) -> dict[str, str]:
+    """The types that an inferred load kept with ``table``'s columns; empty without such a table."""
+    if not tables.table_exists(spark, table):
+        return {}
+    return {f.name: f.metadata[TYPE_KEY] for f in spark.table(table).schema if TYPE_KEY in f.metadata}
+
+
+def inferred_differences(
+    spark: SparkSession, staged: DataFrame, spec: DatasetSpec, types: dict[str, str] | None = None
+) -> DataFrame:
     """Per column and verbatim value, the inferred-mode text where it differs.
 
     Rendering is a function of the value and its column's type, so the
     distinct values of each column (with their counts) are rendered once.
+    ``types`` are the columns' types, if an inferred load of the rows has found them.
     """
     from quayside.operators.profile import render_as
 
-    types = inferred_type_map(staged, normalized=True)
+    types = types or inferred_type_map(staged, normalized=True)
     parts = []
     for c in spec.columns:
         counts = staged.where(F.col(c).isNotNull()).groupBy(F.col(c).alias("verbatim_value")).agg(

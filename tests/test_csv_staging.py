@@ -1,6 +1,7 @@
 """Staging loads from hand-written CSV bytes (every input here is made up for the test)."""
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from quayside.functions.nulls import NULL_TOKENS
 from quayside.plans import staging
 from quayside.schemas import DatasetSpec
+from quayside.session import work_database
 from quayside.sinks import tables
 
 AB = DatasetSpec("ab", "t_ab", "ab.csv", "raw_ab", ("a", "b"))
@@ -162,3 +164,39 @@ def test_reconciling_matches_repeated_rows_and_shuffles_each_row_once(spark):
     assert [tuple(r) for r in staging.reconcile("t", expected.limit(0), staged.limit(0)).collect()] == [("t", 0, 0, 0, 0)]
     plan = found._jdf.queryExecution().sparkPlan().toString()
     assert "Join" not in plan
+
+
+def test_inferred_load_renders_the_verbatim_tables_without_parsing_again(spark, scratch, database):
+    good = write(scratch, "good.csv", b"a,b\n01,1.50\n01,1.50\nNA,x\n,\n")
+    none = write(scratch, "none.csv", b"a,b\n")
+    specs = [
+        DatasetSpec("g", "t_good", "good.csv", "raw_g", ("a", "b")),
+        DatasetSpec("n", "t_none", "none.csv", "raw_n", ("a", "b")),
+        DatasetSpec("m", "t_missing", "missing.csv", "raw_m", ("a", "b")),
+    ]
+    entries = list(zip(specs, [good, none, os.path.join(scratch, "missing.csv")]))
+    verbatim = staging.load_manifest(spark, entries, database)
+    staged = staging.staged_entries(spark, entries, verbatim, database)
+    assert staged[2] == entries[2]
+    from_files, from_tables = work_database(spark, "files"), work_database(spark, "tables")
+    reports = [
+        sorted(map(tuple, staging.load_manifest(spark, given, db, mode=staging.INFERRED).select(
+            "table_name", "status", "rows_loaded").collect()))
+        for given, db in ((entries, from_files), (staged, from_tables))
+    ]
+    assert reports[0] == reports[1] == [("t_good", "ok", 4), ("t_missing", "missing_source", 0), ("t_none", "ok", 0)]
+    stored = [Counter(map(tuple, spark.table(f"{db}.t_good").collect())) for db in (from_files, from_tables)]
+    assert stored[0] == stored[1] == Counter({("1.0", "1.50"): 2, (None, "x"): 1, (None, None): 1})
+    plan = staging.staged_frame(spark, *staged[0], staging.INFERRED)._jdf.queryExecution().sparkPlan().toString()
+    assert "Scan csv" not in plan and "parquet" in plan
+
+
+def test_differences_take_the_types_that_an_inferred_load_has_stored(spark, scratch, database):
+    out, inferred = load(spark, scratch, database, b"a,b\n01,1.50\n01,1.50\nNA,x\n", mode=staging.INFERRED)
+    types = staging.stored_types(spark, inferred)
+    assert types == {"a": "float", "b": "string"}
+    assert staging.stored_types(spark, f"{database}.absent") == {}
+    verbatim = spark.createDataFrame([("01", "1.50"), ("01", "1.50"), (None, "x")], "a string, b string")
+    for known in (types, {}):
+        found = staging.inferred_differences(spark, verbatim, AB, known).collect()
+        assert [tuple(r) for r in found] == [("t_ab", "a", "01", "1.0", 2)]
