Look up places for the nearest seller once

Symptom: nearest_product_seller shuffled 487 MB for 0.08 GB of tables. It worked out the zip prefixes' centres twice, from two scans each, and split crowded products from the others again for every grid.
Evidence: Over 0.08 GB it took 849 CPU seconds a GB, wrote 487 MB and read 501 MB of shuffle and read 8,903,729 rows; grouping the geolocation points was the longest stage, and it ran twice.
Fix: Centres come from one grouping of the points instead of two that are joined. This query stores them once for its jobs and broadcasts them; five digits allow at most 100,000 prefixes. The nearest-site search stores its distinct places and the sites of crowded groups before it goes through the grids.
Effect: at 1 GB of input CPU 1296 -> 735 s, shuffle 4.88 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 0.84 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 399 -> 269 MB; at 6 GB of input CPU 4826 -> 2545 s, shuffle 30.67 -> 24.01 GB, spill 0.00 -> 0.00 GB, read 7.92 -> 5.01 GB, longest task 42 -> 24 s, peak JVM execution memory of a task 629 -> 655 MB; with hot keys, at 1 GB of input CPU 1141 -> 781 s, shuffle 4.20 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 0.83 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 315 -> 231 MB.

@@ -40,10 +40,11 @@ def nearest_sites(places: DataFrame, sites: DataFrame, group: str, place: str, f
     # Of the sites at one point only the smallest id can be the answer.
     spots = sites.groupBy(group, F.col("lat").alias("site_lat"), F.col("lng").alias("site_lng")).agg(F.min("site_id").alias("site_id"))
     spots = checkpointed(spots)
-    crowded = spots.groupBy(group).count().where(F.col("count") > few_sites).select(group)
-    places = places.select(group, place, "lat", "lng").distinct()
+    crowded = checkpointed(spots.groupBy(group).count().where(F.col("count") > few_sites).select(group))
+    places = checkpointed(places.select(group, place, "lat", "lng").distinct())
     found = [_closest(places.join(spots.join(crowded, group, "left_anti"), group), group, place)]
-    left, spots = checkpointed(places.join(crowded, group, "left_semi")), spots.join(crowded, group, "left_semi")
+    # Every grid looks at the crowded groups only.
+    left, spots = [checkpointed(rows.join(crowded, group, "left_semi")) for rows in (places, spots)]
     for degrees in CELL_DEGREES:
         if left.isEmpty():
             break

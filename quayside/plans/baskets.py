@@ -50,6 +50,7 @@ def nearest_product_seller(spark: SparkSession, folder: str) -> DataFrame:
     The search runs once per product and customer zip prefix, not per line.
     """
     m = Model(spark, folder)
+    m.store_located_zips()
     lines = checkpointed(located_lines(m).where("product_id is not null").select(
         "order_id", "order_item_id", "product_id", "seller_id", "customer_zip5", "c_lat", "c_lng", "distance_km"
     ))

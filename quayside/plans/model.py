@@ -17,7 +17,7 @@ from quayside.functions.geo import haversine_km, in_country
 from quayside.functions.nulls import normalize_nulls
 from quayside.functions.parsing import city_key, parse_decimal_number, parse_timestamp, score_value, state_key, zip5
 from quayside.operators import typed
-from quayside.session import work_database
+from quayside.session import checkpointed, work_database
 from quayside.sources.raw import read_normalized, read_raw
 
 
@@ -124,56 +124,46 @@ class Model:
     def centroids(self) -> DataFrame:
         """One row per canonical zip: row and point counts, mean point and main state.
 
-        Rows are first counted per distinct (zip, point, state), which folds the
-        many exact copies map-side before anything else is computed.
+        Rows are first counted per distinct (zip, point), which folds the many
+        exact copies map-side; points outside the country count as one without place.
+        States are counted apart, so that Spark leaves them out where nobody asks for them.
         """
         rows = self.geo_rows.where(F.col("zip5").isNotNull())
-        valid = F.col("lat").isNotNull() & F.col("lng").isNotNull() & in_country(
-            F.col("lat"), F.col("lng")
-        )
-        base = (
-            rows.withColumn("valid", F.coalesce(valid, F.lit(False)))
-            .groupBy("zip5", "valid", "lat", "lng", "state_key")
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
-        raw_rows = base.groupBy("zip5").agg(F.sum("n").alias("raw_rows"))
+        valid = in_country(F.col("lat"), F.col("lng"))
         points = (
-            base.where("valid")
-            .select("zip5", "lat", "lng")
-            .distinct()
+            rows.select("zip5", *[F.when(valid, F.col(c)).alias(c) for c in ("lat", "lng")])
+            .groupBy("zip5", "lat", "lng")
+            .agg(F.count(F.lit(1)).alias("n"))
             .groupBy("zip5")
             .agg(
-                F.count(F.lit(1)).alias("points"),
+                F.sum("n").alias("raw_rows"),
+                F.count("lat").alias("points"),
                 F.avg("lat").alias("lat"),
                 F.avg("lng").alias("lng"),
             )
         )
         states = (
-            base.where(F.col("state_key").isNotNull())
+            rows.where(F.col("state_key").isNotNull())
             .groupBy("zip5", "state_key")
-            .agg(F.sum("n").alias("n"))
+            .agg(F.count(F.lit(1)).alias("n"))
             .groupBy("zip5")
             .agg(F.min(F.struct((-F.col("n")).alias("neg"), "state_key")).alias("top"))
             .select("zip5", F.col("top.state_key").alias("state_key"))
         )
-        return (
-            raw_rows.join(points, "zip5", "left")
-            .join(states, "zip5", "left")
-            .select(
-                "zip5",
-                "raw_rows",
-                F.coalesce(F.col("points"), F.lit(0)).cast("bigint").alias("points"),
-                "lat",
-                "lng",
-                "state_key",
-            )
-        )
+        return points.join(states, "zip5", "left").select("zip5", "raw_rows", "points", "lat", "lng", "state_key")
 
-    @property
+    @cached_property
     def located_zips(self) -> DataFrame:
         """``(zip5, lat, lng)`` of every zip prefix with a centroid."""
         return self.centroids.where("lat is not null and lng is not null").select("zip5", "lat", "lng")
 
+    def store_located_zips(self) -> None:
+        """Compute ``located_zips`` now, for queries that look places up in several jobs, and broadcast it to joins.
+
+        Five digits make at most 100,000 prefixes, so it stays small however many rows there are.
+        """
+        self.located_zips = F.broadcast(checkpointed(self.located_zips))
+
 
 def _model(spark, folder) -> Model:
     return Model(spark, folder)

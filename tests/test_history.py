@@ -8,7 +8,9 @@ import random
 import pytest
 
 from quayside.operators.nearest_site import nearest_sites
-from quayside.plans import baskets, order_history
+from quayside.plans import analytics, baskets, order_history
+from quayside.plans.model import Model
+from quayside.schemas import spec_for
 
 DAY = dt.datetime(2018, 1, 1, 12)
 
@@ -61,6 +63,49 @@ def test_nearest_sites_match_a_full_search(spark, few):
     assert all(r.km == pytest.approx(want[r.g, r.place][0], abs=1e-6) for r in found)
 
 
+@pytest.fixture
+def small_shop(spark, scratch):
+    """A folder of made-up raw tables: a product with two sellers, and zip prefixes with odd points."""
+    tables = {
+        "raw_geolocation": [
+            ("1001", "-23.0", "-46.0", "x", "SP"), ("01001", "-23.0", "-46.0", "x", "RJ"), ("01001", "-23.0", "-46.0", "x", "SP"),
+            ("01001", "-25.0", "-48.0", "x", None), ("01001", "50.0", "8.0", "x", "SP"), ("01001", "60.0", "8.0", "x", "SP"),
+            ("02002", "-10.0", "-50.0", "x", "GO"), ("03003", "50.0", None, "x", None), (None, "-1.0", "-50.0", "x", "GO"),
+        ],
+        "raw_customers": [("c1", "u1", "2002", "x", "GO"), ("c2", "u2", "03003", "x", "GO"), ("c3", "u3", None, "x", "GO")],
+        "raw_sellers": [("far", "1001", "x", "SP"), ("near", "02002", "x", "GO"), ("lost", "99999", "x", "GO")],
+        "raw_orders": [(f"o{i}", f"c{i}", "delivered", *["2018-01-01 10:00:00"] * 5) for i in (1, 2, 3)],
+        "raw_order_items": [
+            (order, n, product, seller, "2018-01-02 10:00:00", "1.00", "1.00")
+            for order, n, product, seller in [
+                ("o1", "1", "p", "far"), ("o1", "1", "p", "far"), ("o1", "2", None, "far"), ("o1", "3", "q", "lost"), ("o2", "1", "p", "near"),
+                ("o3", "1", "p", "near"), ("o4", "1", "p", "near"), (None, "1", "p", "near"),
+            ]
+        ],
+    }
+    for name, rows in tables.items():
+        columns = ", ".join(f"{c} string" for c in spec_for(name).columns)
+        spark.createDataFrame(rows, columns).write.parquet(f"{scratch}/{name}.parquet")
+    return scratch
+
+
+def test_zip_centroids_count_rows_points_and_states(spark, small_shop):
+    found = {r.zip5: tuple(r)[1:] for r in Model(spark, small_shop).centroids.collect()}
+    assert found == {
+        "01001": (6, 2, -24.0, -47.0, "SP"), "02002": (1, 1, -10.0, -50.0, "GO"), "03003": (1, 0, None, None, None),
+    }
+
+
+def test_lines_look_up_places_without_reading_or_shuffling_points_again(spark, small_shop):
+    (line,) = baskets.nearest_product_seller(spark, small_shop).collect()
+    assert (line.order_id, line.order_item_id, line.seller_id, line.nearest_seller_id, line.nearest_km) == ("o1", 1, "far", "near", 0.0)
+    assert line.distance_km == pytest.approx(_km((-24.0, -47.0), (-10.0, -50.0)))
+    shop = Model(spark, small_shop)
+    shop.store_located_zips()
+    plan = analytics.located_lines(shop)._jdf.queryExecution().executedPlan().toString()
+    assert "geolocation" not in plan and "hashpartitioning(customer_zip5" not in plan
+
+
 def test_waiting_orders_match_a_look_at_every_day(spark):
     rnd = random.Random(9)
 
