@@ -208,13 +208,14 @@ def load_files(spark: SparkSession, landing: DataFrame, checks: DataFrame, db: s
     records.write.partitionBy("target_table").parquet(path)
     records = spark.read.schema(records.schema).parquet(path)
     files = checks.where("status = 'ok'").select("target_table", "file_id", F.to_date("arrived_at").alias("arrived_on"))
-    fed = [row["target_table"] for row in files.select("target_table").distinct().collect()]
+    fed = files.groupBy("target_table").agg(F.min("arrived_on"), F.max("arrived_on")).collect()
 
-    def load(name: str) -> None:
+    def load(span: tuple) -> None:
+        name, first, last = span
         rows = records.where(F.col("target_table") == name).select(
             *[F.col("values")[c].alias(c) for c in SPECS_BY_TABLE[name].columns], "file_id", "record_no", "arrived_on"
         )
-        tables.replace_files(rows, files.where(F.col("target_table") == name), f"{db}.{name}")
+        tables.replace_files(rows, files.where(F.col("target_table") == name), f"{db}.{name}", first, last)
 
     with ThreadPoolExecutor(len(SPECS_BY_TABLE)) as pool:
         list(pool.map(inheritable_thread_target(spark)(load), fed))

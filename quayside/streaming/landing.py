@@ -63,7 +63,8 @@ def first_deliveries(landed: DataFrame) -> DataFrame:
         best = None
         for part in files:
             rows = part if best is None else pd.concat([best, part])
-            best = rows.sort_values(["arrived_at", "file_id"]).head(1)
+            # Most paths come once, and sorting costs more than everything else done for one file.
+            best = rows if len(rows) == 1 else rows.sort_values(["arrived_at", "file_id"]).head(1)
         taken.update((int(best["file_id"].iloc[0]),))
         yield best
 

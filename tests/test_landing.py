@@ -1,6 +1,7 @@
 """Landing-folder parsing and checks on made-up file bodies."""
 
 import datetime as dt
+from urllib.parse import urlparse
 
 from quayside.plans import landing
 from quayside.sources.landing import parse_records
@@ -72,14 +73,18 @@ def test_batch_load_skips_redeliveries(spark, database):
     assert spark.table(f"{database}.stg_sellers").count() == 4
 
 
+def load_sellers(spark, database, *files):
+    rows = [(i, "stg_sellers", f"s/{i}.csv", day and dt.datetime(2018, 1, day), body) for i, day, body in files]
+    landed = spark.createDataFrame(
+        rows, "file_id long, target_table string, file_path string, arrived_at timestamp_ntz, body binary"
+    )
+    landing.load_files(spark, landed, landing.file_checks(landed), database)
+
+
 def test_loading_a_file_again_replaces_its_records_only(spark, database):
     # Made-up files: two arrive on one day, the third a day later.
     def load(*files):
-        rows = [(i, "stg_sellers", f"s/{i}.csv", dt.datetime(2018, 1, day), body) for i, day, body in files]
-        landed = spark.createDataFrame(
-            rows, "file_id long, target_table string, file_path string, arrived_at timestamp_ntz, body binary"
-        )
-        landing.load_files(spark, landed, landing.file_checks(landed), database)
+        load_sellers(spark, database, *files)
         return sorted((r.file_id, r.record_no, r.seller_id) for r in spark.table(f"{database}.stg_sellers").collect())
 
     first = load((1, 1, b"seller_id\na\nb\n"), (2, 1, b"seller_id\nc\n"), (3, 2, b"seller_id\nd\n"))
@@ -89,6 +94,20 @@ def test_loading_a_file_again_replaces_its_records_only(spark, database):
     assert load((1, 1, b"seller_id\nlong,record\n")) == [(1, 1, "e"), (2, 1, "c")]
 
 
+def test_a_load_reads_only_the_days_its_files_arrived_on(spark, database):
+    # Made-up files, one without a time of arrival.
+    load_sellers(spark, database, (1, 1, b"seller_id\na\n"), (2, 3, b"seller_id\nb\n"), (3, None, b"seller_id\nc\n"))
+    stored = spark.table(f"{database}.stg_sellers")
+    for path in stored.where("file_id = 1").select("_metadata.file_path").distinct().collect():
+        with open(urlparse(path[0]).path, "wb") as f:
+            f.write(b"deliberately damaged for the test")
+    load_sellers(spark, database, (2, 3, b"seller_id\nnew\n"), (4, 5, b"seller_id\nd\n"))
+    load_sellers(spark, database, (5, None, b"seller_id\ne\n"))
+    spark.catalog.refreshTable(f"{database}.stg_sellers")
+    later = spark.table(f"{database}.stg_sellers").where("arrived_on > date'2018-01-01' or arrived_on is null")
+    assert sorted((r.file_id, r.seller_id) for r in later.collect()) == [(2, "new"), (3, "c"), (4, "d"), (5, "e")]
+
+
 def test_merge_orders_one_at_a_time_equals_all_at_once(spark, database):
     def rec(file_id, arrived, no, oid, status):
         return (dt.datetime(2018, 1, arrived), file_id, no, oid, "c", status, None, None, None, None, None)
